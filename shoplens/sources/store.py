@@ -54,6 +54,13 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet folder with a declared schema; a folder with no files reads as no rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_and_read_back(spark: SparkSession, df: DataFrame, base: str,
                         partition_by: list[str] | None = None) -> DataFrame:
     """Write a new version and return it as read from storage."""
