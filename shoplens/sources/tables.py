@@ -28,6 +28,10 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    @staticmethod
+    def schema(name: str):
+        return TABLES[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
