@@ -207,10 +207,13 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
     def handle(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
         sinks.write_batch(batch, f"{out}/landed", bid)
-        first = batch.agg(F.min("crawl_date").alias("d")).first()["d"]
+        products, reviews = _landed(spark, out)
+        # A new fetch of a page can change which fetch counts on an earlier day of the same path.
+        same_path = products.join(batch.where(F.col("kind") == "product").select("path"), "path", "left_semi")
+        first = (same_path.select("crawl_date").unionByName(batch.select("crawl_date"))
+                 .agg(F.min("crawl_date").alias("d")).first()["d"])
         if first is None:
             return
-        products, reviews = _landed(spark, out)
         backfill(Warehouse(spark, base, f"{out}/warehouse"), products, reviews, from_date=first)
 
     return _start(pages, out, handle, mode="append", **kw)
