@@ -118,3 +118,22 @@ def test_extraction_on_real_pages_is_layout_free(spark, data_dir):
     a = sorted(tuple(map(repr, r)) for r in extract_products(pages).select(*cols).collect())
     b = sorted(tuple(map(repr, r)) for r in extract_products(squashed).select(*cols).collect())
     assert a == b
+
+
+def test_page_files_round_trip(spark, tmp_path):
+    from shoplens.sources.pages import read_product_pages, read_review_pages
+    # Page files made up for the test, in the crawler's archive layout.
+    d = tmp_path / "product_detail" / "2024-07-01"
+    d.mkdir(parents=True)
+    (d / "101.html").write_text(PRODUCT, encoding="utf-8")
+    (d / "abc (1).html").write_text("<p>x</p>", encoding="utf-8")
+    r = tmp_path / "product_review" / "2024-07-01" / "101" / "photo"
+    r.mkdir(parents=True)
+    (r / "1.html").write_text("<div class='review-wrap'></div>", encoding="utf-8")
+    got = sorted((x["path"], x["goods_id"], x["html"] == PRODUCT)
+                 for x in read_product_pages(spark, str(tmp_path)).collect())
+    assert got == [("product_detail/2024-07-01/101.html", 101, True),
+                   ("product_detail/2024-07-01/abc (1).html", None, False)]
+    rev = read_review_pages(spark, str(tmp_path)).first()
+    assert (rev["goods_id"], rev["review_type"], rev["page_num"]) == (101, "photo", 1)
+    assert read_product_pages(spark, str(tmp_path / "missing")).count() == 0
