@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.prices import price_band
 from shoplens.functions.text import split_words
-from shoplens.plans.backfill import Warehouse, backfill
+from shoplens.operators.pages import mark_counting_product_pages, parsed_product_pages, parsed_review_pages
+from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
+from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.plans.crawl import counting_pages_with_dates
 from shoplens.operators.cursor import cursor_table, fold_cursors
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
@@ -189,16 +191,9 @@ def union_pages(product_pages: DataFrame, review_pages: DataFrame) -> DataFrame:
     return p.unionByName(r)
 
 
-def _landed(spark: SparkSession, out: str):
-    landed = store.read_parquet(spark, f"{out}/landed", T.StructType(
-        list(PAGE_UNION.fields) + [T.StructField(sinks.BATCH, T.LongType())]))
-    products = landed.where(F.col("kind") == "product").select(*PRODUCT_PAGES.names)
-    reviews = landed.where(F.col("kind") == "review").select(*REVIEW_PAGES.names)
-    return products, reviews
-
-
 def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> StreamingQuery:
-    """Land each batch of pages, then reload every crawl day from the earliest day the batch touched.
+    """Parse each batch of pages once, land the parsed rows, then reload every crawl day from the
+    earliest day the batch can change.
 
     Days before it keep their recorded results; later days are recomputed against them, so a
     page of an earlier day arriving late, or a review whose product page came in a later batch,
@@ -206,15 +201,21 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
     """
     def handle(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
-        sinks.write_batch(batch, f"{out}/landed", bid)
-        products, reviews = _landed(spark, out)
+        product_rows = batch.where(F.col("kind") == "product").select(*PRODUCT_PAGES.names)
+        review_rows = batch.where(F.col("kind") == "review").select(*REVIEW_PAGES.names)
+        sinks.write_batch(parsed_product_pages(product_rows), f"{out}/parsed_products", bid)
+        sinks.write_batch(parsed_review_pages(review_rows), f"{out}/parsed_reviews", bid)
+        landed_products = spark.read.parquet(f"{out}/parsed_products").drop(sinks.BATCH)
+        landed_reviews = spark.read.parquet(f"{out}/parsed_reviews").drop(sinks.BATCH)
         # A new fetch of a page can change which fetch counts on an earlier day of the same path.
-        same_path = products.join(batch.where(F.col("kind") == "product").select("path"), "path", "left_semi")
+        same_path = landed_products.join(product_rows.select("path"), "path", "left_semi")
         first = (same_path.select("crawl_date").unionByName(batch.select("crawl_date"))
                  .agg(F.min("crawl_date").alias("d")).first()["d"])
         if first is None:
             return
-        backfill(Warehouse(spark, base, f"{out}/warehouse"), products, reviews, from_date=first)
+        parsed = ParsedPages(mark_counting_product_pages(landed_products).checkpoint(),
+                             candidates_of_parsed(landed_reviews).checkpoint(), parsed=True)
+        backfill(Warehouse(spark, base, f"{out}/warehouse"), parsed, from_date=first)
 
     return _start(pages, out, handle, mode="append", **kw)
 
