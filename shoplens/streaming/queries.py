@@ -213,8 +213,10 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
                  .agg(F.min("crawl_date").alias("d")).first()["d"])
         if first is None:
             return
-        parsed = ParsedPages(mark_counting_product_pages(landed_products).checkpoint(),
-                             candidates_of_parsed(landed_reviews).checkpoint(), parsed=True)
+        parsed = ParsedPages.of_parsed(
+            mark_counting_product_pages(landed_products).checkpoint(),
+            candidates_of_parsed(landed_reviews).checkpoint(),
+            landed_products.select("crawl_date").union(landed_reviews.select("crawl_date")))
         backfill(Warehouse(spark, base, f"{out}/warehouse"), parsed, from_date=first)
 
     return _start(pages, out, handle, mode="append", **kw)
