@@ -20,7 +20,7 @@ from shoplens.operators.pages import mark_counting_product_pages, parsed_product
 from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
 from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.plans.crawl import counting_pages_with_dates
-from shoplens.operators.cursor import cursor_table, fold_cursors
+from shoplens.operators.cursor import cursor_table, fold_cursors, start_cursors
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
 from shoplens.session import fresh_dir
 from shoplens.sources import store
@@ -246,7 +246,9 @@ def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, o
         kept = (folded.where(F.col("kind") == "page")
                 .select("crawl_date", "goods_id", "review_type", "page_num", "path", "head_date"))
         sinks.write_groups(kept, touched, f"{out}/kept", bid)
-        final = folded.where(F.col("kind") == "cursor").select("goods_id", "review_type", "cursor")
+        # Only listings this batch touched get a new cursor row; other types of the same product keep theirs.
+        final = (folded.where(F.col("kind") == "cursor").select("goods_id", "review_type", "cursor")
+                 .join(touched, ["goods_id", "review_type"], "left_semi"))
         sinks.write_batch(final, f"{out}/cursors", bid)
 
     return _start(review_pages, out, handle, mode="append", **kw)
@@ -259,8 +261,11 @@ def read_new_review_pages(spark: SparkSession, out: str) -> DataFrame:
 def read_review_cursors(spark: SparkSession, out: str, review_cursors: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("goods_id", T.LongType()), T.StructField("review_type", T.StringType()),
                            T.StructField("cursor", T.DateType())])
-    latest = sinks.read_latest(spark, f"{out}/cursors", schema, ["goods_id", "review_type"])
-    return cursor_table(latest.withColumn("kind", F.lit("cursor")), review_cursors)
+    logged = sinks.read_latest(spark, f"{out}/cursors", schema, ["goods_id", "review_type"])
+    stored = (start_cursors(review_cursors).withColumnRenamed("start_cursor", "cursor")
+              .join(logged.select("goods_id", "review_type"), ["goods_id", "review_type"], "left_anti"))
+    current = logged.unionByName(stored.select("goods_id", "review_type", "cursor"))
+    return cursor_table(current.withColumn("kind", F.lit("cursor")), review_cursors)
 
 
 # ---- runners over a table root --------------------------------------------------------

@@ -67,3 +67,50 @@ def test_daily_review_counts_stream(spark, data_dir):
     want = (reviews.where(F.col("goods_id").isNotNull())
             .groupBy("goods_id", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("reviews")))
     assert rows(S.read_daily_review_counts(spark, out)) == rows(want)
+
+
+def _land_by_day(df, folder, newest_first=True):
+    """Write one file per group of crawl days, newest days first, yielding after each file."""
+    days = sorted({r["crawl_date"] for r in df.select("crawl_date").distinct().collect()}, reverse=newest_first)
+    groups = [days[i::3] for i in range(3)]
+    for i, group in enumerate(groups):
+        df.where(F.col("crawl_date").isin(group)).coalesce(1).write.mode("append").parquet(folder)
+        yield i
+
+
+def test_ingest_stream_equals_backfill(spark, data_dir):
+    from shoplens.plans import backfill as B
+    from shoplens.schemas import PRODUCT_PAGES, REVIEW_PAGES
+    from shoplens.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/odd")
+    out = fresh_dir(spark, "test-sip")
+    p_in, r_in = fresh_dir(spark, "test-sip-p"), fresh_dir(spark, "test-sip-r")
+    p_files, r_files = _land_by_day(t.product_pages, p_in), _land_by_day(t.review_pages, r_in)
+    for i in range(3):
+        next(p_files)
+        next(r_files)
+        if i in (0, 2):
+            pages = S.union_pages(S.stream_table(spark, p_in, PRODUCT_PAGES, max_files=1),
+                                  S.stream_table(spark, r_in, REVIEW_PAGES, max_files=1))
+            _run(S.start_ingest_pages(pages, t, out))
+    wh = B.Warehouse(spark, t, fresh_dir(spark, "test-sip-batch"))
+    want = rows(B.backfill(wh, B.ParsedPages(t.product_pages, t.review_pages)))
+    assert rows(S.read_ingest_progress(spark, t, out)) == want
+    streamed = B.loaded_tables(B.Warehouse(spark, t, f"{out}/warehouse"))
+    for name, df in B.loaded_tables(wh).items():
+        assert rows(streamed[name]) == rows(df), name
+
+
+def test_new_review_pages_stream_equals_batch(spark, data_dir):
+    from shoplens.plans.crawl import advance_review_cursors, select_new_review_pages
+    from shoplens.schemas import REVIEW_PAGES
+    from shoplens.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/odd")
+    out, landing = fresh_dir(spark, "test-snr"), fresh_dir(spark, "test-snr-in")
+    for i in _land_by_day(t.review_pages, landing):
+        if i in (1, 2):
+            _run(S.start_new_review_pages(S.stream_table(spark, landing, REVIEW_PAGES, max_files=1),
+                                          t.review_cursors, out))
+    assert rows(S.read_new_review_pages(spark, out)) == rows(select_new_review_pages(t.review_pages, t.review_cursors))
+    cursors = rows(S.read_review_cursors(spark, out, t.review_cursors))
+    assert cursors == rows(advance_review_cursors(t.review_pages, t.review_cursors))
