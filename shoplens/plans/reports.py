@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from shoplens.functions.prices import price_band
 from shoplens.functions.text import unicode_strip
 from shoplens.operators.dedupe import latest_per_key, top_k_per_group
+from shoplens.operators.quality import enforce_foreign_key
 from shoplens.sources.tables import Tables
 
 SNAPSHOT_VALUES = ["sale_price", "views_in_recent_month", "sales_in_recent_year", "likes", "star_rating", "reviews"]
@@ -210,12 +211,11 @@ def brand_name_variants(products: DataFrame) -> DataFrame:
 
 def orphan_rows(reviews: DataFrame, snapshots: DataFrame, products: DataFrame) -> DataFrame:
     """Stored reviews and snapshots pointing at a product missing from the product table."""
-    known = products.select("goods_id").where(F.col("goods_id").isNotNull())
-    r = (reviews.where(F.col("goods_id").isNotNull()).join(known, "goods_id", "left_anti")
-         .select(F.lit("review").alias("source"), F.col("review_id").cast("string").alias("row_id"), "goods_id"))
-    s = (snapshots.where(F.col("goods_id").isNotNull()).join(known, "goods_id", "left_anti")
-         .select(F.lit("snapshot").alias("source"), F.col("mutable_goods_info_id").alias("row_id"), "goods_id"))
-    return r.unionByName(s)
+    _, r = enforce_foreign_key(reviews.select("review_id", "goods_id"), products, "goods_id")
+    _, s = enforce_foreign_key(snapshots.select("mutable_goods_info_id", "goods_id"), products, "goods_id")
+    return (r.select(F.lit("review").alias("source"), F.col("review_id").cast("string").alias("row_id"), "goods_id")
+            .unionByName(s.select(F.lit("snapshot").alias("source"), F.col("mutable_goods_info_id").alias("row_id"),
+                                  "goods_id")))
 
 
 def sampled_review_audit(reviews: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
