@@ -20,7 +20,7 @@ from shoplens.operators.pages import mark_counting_product_pages, parsed_product
 from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
 from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.plans.crawl import counting_pages_with_dates
-from shoplens.operators.cursor import cursor_table, fold_cursors, start_cursors
+from shoplens.operators.cursor import cursor_table, fold_cursors, lookup_review_cursors
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
 from shoplens.session import fresh_dir
 from shoplens.sources import store
@@ -262,7 +262,7 @@ def read_review_cursors(spark: SparkSession, out: str, review_cursors: DataFrame
     schema = T.StructType([T.StructField("goods_id", T.LongType()), T.StructField("review_type", T.StringType()),
                            T.StructField("cursor", T.DateType())])
     logged = sinks.read_latest(spark, f"{out}/cursors", schema, ["goods_id", "review_type"])
-    stored = (start_cursors(review_cursors).withColumnRenamed("start_cursor", "cursor")
+    stored = (lookup_review_cursors(review_cursors).withColumnRenamed("start_cursor", "cursor")
               .join(logged.select("goods_id", "review_type"), ["goods_id", "review_type"], "left_anti"))
     current = logged.unionByName(stored.select("goods_id", "review_type", "cursor"))
     return cursor_table(current.withColumn("kind", F.lit("cursor")), review_cursors)
