@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.prices import price_band
 from shoplens.functions.text import split_words
+from shoplens.operators.cursor import cursor_table, fold_cursors, lookup_review_cursors
 from shoplens.operators.pages import mark_counting_product_pages, parsed_product_pages, parsed_review_pages
 from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
-from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.plans.crawl import counting_pages_with_dates
-from shoplens.operators.cursor import cursor_table, fold_cursors, lookup_review_cursors
+from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
 from shoplens.session import fresh_dir
-from shoplens.sources import store
 from shoplens.sources.tables import Tables
 from shoplens.streaming import sinks
 
@@ -205,8 +204,8 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
         review_rows = batch.where(F.col("kind") == "review").select(*REVIEW_PAGES.names)
         sinks.write_batch(parsed_product_pages(product_rows), f"{out}/parsed_products", bid)
         sinks.write_batch(parsed_review_pages(review_rows), f"{out}/parsed_reviews", bid)
-        landed_products = spark.read.parquet(f"{out}/parsed_products").drop(sinks.BATCH)
-        landed_reviews = spark.read.parquet(f"{out}/parsed_reviews").drop(sinks.BATCH)
+        landed_products = sinks.read_log(spark, f"{out}/parsed_products").drop(sinks.BATCH)
+        landed_reviews = sinks.read_log(spark, f"{out}/parsed_reviews").drop(sinks.BATCH)
         # A new fetch of a page can change which fetch counts on an earlier day of the same path.
         same_path = landed_products.join(product_rows.select("path"), "path", "left_semi")
         first = (same_path.select("crawl_date").unionByName(batch.select("crawl_date"))
@@ -237,8 +236,7 @@ def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, o
     def handle(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
         sinks.write_batch(batch, f"{out}/landed", bid)
-        landed = store.read_parquet(spark, f"{out}/landed", T.StructType(
-            list(REVIEW_PAGES.fields) + [T.StructField(sinks.BATCH, T.LongType())])).select(*REVIEW_PAGES.names)
+        landed = sinks.read_log(spark, f"{out}/landed", REVIEW_PAGES).select(*REVIEW_PAGES.names)
         touched = batch.select("goods_id", "review_type").distinct()
         pages = counting_pages_with_dates(landed.join(touched, ["goods_id", "review_type"], "left_semi"))
         cursors = review_cursors.join(touched.select("goods_id").distinct(), "goods_id", "left_semi")
