@@ -7,7 +7,7 @@ checking each rule on real pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import prices as P
@@ -161,6 +161,19 @@ def listing_positions(listing_pages: DataFrame) -> DataFrame:
                  F.min("position").alias("best_position")))
 
 
+def listing_rank_changes(listing_pages: DataFrame) -> DataFrame:
+    """Per product and crawl day: its best listing position and the change since its previous crawl day.
+
+    A negative change means the product moved up the listings, a sign of promotion.
+    Per-product windows hold one row per crawl day, so they stay small.
+    """
+    best = listing_positions(listing_pages).select("goods_id", "crawl_date", "best_position")
+    w = Window.partitionBy("goods_id").orderBy("crawl_date")
+    prev_pos, prev_day = F.lag("best_position").over(w), F.lag("crawl_date").over(w)
+    return best.select("goods_id", "crawl_date", "best_position",
+                       prev_day.alias("previous_date"), (F.col("best_position") - prev_pos).alias("position_change"))
+
+
 def crawl_coverage(listing_pages: DataFrame, product_pages: DataFrame, review_pages: DataFrame) -> DataFrame:
     """Per crawl day: listings, linked products, product and review pages reached, rendered or not."""
     links = extract_links(listing_pages).where(F.col("goods_id").isNotNull())
@@ -256,6 +269,10 @@ def run_listing_positions(spark, root):
     return listing_positions(Tables(spark, root).listing_pages)
 
 
+def run_listing_rank_changes(spark, root):
+    return listing_rank_changes(Tables(spark, root).listing_pages)
+
+
 def run_crawl_coverage(spark, root):
     t = Tables(spark, root)
     return crawl_coverage(t.listing_pages, t.product_pages, t.review_pages)

@@ -97,6 +97,25 @@ def approx_price_quantiles(state: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
 
 
+def category_price_trend(products: DataFrame, snapshots: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per category and week (Monday): snapshots, products observed, and the sale-price spread.
+
+    Uses one snapshot per product and day (reloads removed) of stored products; prices
+    are the approximate median and 90th percentile plus the exact minimum and maximum,
+    so a category's week is summarised in bounded memory however many snapshots it has.
+    """
+    rows = (dedupe_snapshots(snapshots).where(F.col("goods_id").isNotNull())
+            .join(products.select("goods_id", "category"), "goods_id")
+            .withColumn("week", F.date_trunc("week", "created_at").cast("date")))
+    q = F.percentile_approx("sale_price", [0.5, 0.9], accuracy)
+    return (rows.groupBy("category", "week")
+            .agg(F.count(F.lit(1)).alias("snapshots"), F.countDistinct("goods_id").alias("products"),
+                 F.min("sale_price").alias("min_price"), q.alias("q"), F.max("sale_price").alias("max_price"))
+            .select("category", "week", "snapshots", "products", "min_price",
+                    F.col("q")[0].cast("bigint").alias("median_price"), F.col("q")[1].cast("bigint").alias("p90_price"),
+                    "max_price"))
+
+
 def engagement_growth(snapshots: DataFrame) -> DataFrame:
     """Per product: likes at first and last observation and the gain per day between them."""
     rows = snapshots.where(F.col("goods_id").isNotNull() & F.col("likes").isNotNull())
@@ -306,6 +325,11 @@ def run_approx_price_quantiles(spark, root):
     return approx_price_quantiles(_state(Tables(spark, root)))
 
 
+def run_category_price_trend(spark, root):
+    t = Tables(spark, root)
+    return category_price_trend(t.products, t.snapshots)
+
+
 def run_engagement_growth(spark, root):
     return engagement_growth(Tables(spark, root).snapshots)
 
