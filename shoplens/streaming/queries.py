@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.prices import price_band
 from shoplens.functions.text import split_words
-from shoplens.operators.cursor import cursor_table, fold_cursors, lookup_review_cursors
+from shoplens.operators.cursor import cursor_table, lookup_review_cursors
 from shoplens.operators.pages import mark_counting_product_pages, parsed_product_pages, parsed_review_pages
 from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
-from shoplens.plans.crawl import counting_pages_with_dates
 from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
 from shoplens.session import fresh_dir
@@ -228,28 +227,34 @@ def read_ingest_progress(spark: SparkSession, base: Tables, out: str) -> DataFra
 # ---- new review pages -----------------------------------------------------------------
 
 def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, out: str, **kw) -> StreamingQuery:
-    """Land review pages, then refold every listing the batch touched from its stored cursor.
+    """Keep each listing's pages and starting cursor in checkpointed state; emit its kept pages and cursor.
 
-    The kept pages of a listing are replaced whole, so pages arriving out of order or across
-    batches end with the result of one fold over all of them; cursors are rewritten alongside.
+    Pages are parsed as they arrive; only narrow page rows enter the state store.  Every
+    batch replaces the kept pages of the listings it touched whole and writes their cursors,
+    so pages arriving out of order or across batches and restarts end with the batch result.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from shoplens.streaming.listing_state import OUTPUT_SCHEMA, STATE_SCHEMA, update_listing
+
+    parsed = parsed_review_pages(review_pages).select(
+        "goods_id", "review_type", "crawl_date", "page_num", "path", "fetched_at", "html_len", "html_md5",
+        "head_date", "empty")
+    starts = lookup_review_cursors(review_cursors)
+    with_start = parsed.join(starts, ["goods_id", "review_type"], "left")
+    results = with_start.groupBy("goods_id", "review_type").applyInPandasWithState(
+        update_listing, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
     def handle(batch: DataFrame, bid: int) -> None:
-        spark = batch.sparkSession
-        sinks.write_batch(batch, f"{out}/landed", bid)
-        landed = sinks.read_log(spark, f"{out}/landed", REVIEW_PAGES).select(*REVIEW_PAGES.names)
+        batch = batch.checkpoint()
         touched = batch.select("goods_id", "review_type").distinct()
-        pages = counting_pages_with_dates(landed.join(touched, ["goods_id", "review_type"], "left_semi"))
-        cursors = review_cursors.join(touched.select("goods_id").distinct(), "goods_id", "left_semi")
-        folded = fold_cursors(pages, cursors).checkpoint()
-        kept = (folded.where(F.col("kind") == "page")
+        kept = (batch.where(F.col("kind") == "page")
                 .select("crawl_date", "goods_id", "review_type", "page_num", "path", "head_date"))
         sinks.write_groups(kept, touched, f"{out}/kept", bid)
-        # Only listings this batch touched get a new cursor row; other types of the same product keep theirs.
-        final = (folded.where(F.col("kind") == "cursor").select("goods_id", "review_type", "cursor")
-                 .join(touched, ["goods_id", "review_type"], "left_semi"))
-        sinks.write_batch(final, f"{out}/cursors", bid)
+        sinks.write_batch(batch.where(F.col("kind") == "cursor").select("goods_id", "review_type", "cursor"),
+                          f"{out}/cursors", bid)
 
-    return _start(review_pages, out, handle, mode="append", **kw)
+    return _start(results, out, handle, mode="append", **kw)
 
 
 def read_new_review_pages(spark: SparkSession, out: str) -> DataFrame:
