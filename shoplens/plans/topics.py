@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import split_words
+from shoplens.operators.dedupe import top_k_per_group
 from shoplens.sources.tables import Tables
 
 # Seed words per topic, as they appear in Korean and English review texts.
@@ -40,13 +41,25 @@ def review_topics(reviews: DataFrame) -> DataFrame:
     return scored.select("review_id", "goods_id", topic.alias("topic"))
 
 
-def review_topic_clusters(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category and topic: reviews assigned and their share of the category's reviews."""
-    assigned = review_topics(reviews).join(products.select("goods_id", "category"), "goods_id", "left")
+def review_topic_clusters(reviews: DataFrame, products: DataFrame, top_words: int = 5) -> DataFrame:
+    """Per category and topic: reviews assigned, their share of the category's reviews, and the
+    most frequent words of those reviews beyond the seed words (ties by word)."""
+    assigned = (review_topics(reviews).join(products.select("goods_id", "category"), "goods_id", "left")
+                .join(reviews.select("review_id", "content"), "review_id"))
     counts = assigned.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("reviews"))
     totals = counts.groupBy("category").agg(F.sum("reviews").alias("_total"))
-    return (counts.join(totals, ["category"])
-            .select("category", "topic", "reviews", (F.col("reviews") / F.col("_total")).alias("share")))
+    seeds = [w for ws in TOPIC_SEEDS.values() for w in ws]
+    words = (assigned.select("category", "topic", F.explode(split_words(F.lower(F.col("content")))).alias("word"))
+             .where((F.col("word") != "") & ~F.col("word").isin(seeds))
+             .groupBy("category", "topic", "word").agg(F.count(F.lit(1)).alias("n")))
+    top = top_k_per_group(words, ["category", "topic"], [F.col("n").desc(), F.col("word").asc()], top_words,
+                          salt_by=["word"])
+    listed = (top.groupBy("category", "topic")
+              .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_w"))
+              .select("category", "topic", F.col("_w.word").alias("top_words")))
+    return (counts.join(totals, ["category"]).join(listed, ["category", "topic"], "left")
+            .select("category", "topic", "reviews", (F.col("reviews") / F.col("_total")).alias("share"),
+                    "top_words"))
 
 
 def run_review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:

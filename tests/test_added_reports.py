@@ -44,3 +44,18 @@ def test_category_price_trend_counts_and_bounds(spark, data_dir):
         assert (g["snapshots"], g["products"]) == (len(rows), len({x for x, _ in rows}))
         assert (g["min_price"], g["max_price"]) == (prices[0], prices[-1])
         assert prices[0] <= g["median_price"] <= g["p90_price"] <= prices[-1]
+
+
+def test_review_topics(spark):
+    from shoplens.plans.topics import review_topic_clusters, review_topics
+    # Made-up reviews in the shop's review vocabulary.
+    reviews = spark.createDataFrame([
+        (1, 10, "사이즈 딱 맞아요 핏 좋아요"), (2, 10, "배송 빨라요 포장 good"), (3, 11, "색감 예뻐요 good good"),
+        (4, 11, "그냥 그래요"), (5, 11, None)], "review_id long, goods_id long, content string")
+    products = spark.createDataFrame([(10, "상의"), (11, "바지")], "goods_id long, category string")
+    topics = {r["review_id"]: r["topic"] for r in review_topics(reviews).collect()}
+    assert topics == {1: "fit", 2: "delivery", 3: "colour", 4: "other"}
+    got = {(r["category"], r["topic"]): (r["reviews"], r["share"], r["top_words"])
+           for r in review_topic_clusters(reviews, products).collect()}
+    assert got[("바지", "colour")] == (1, 0.5, ["good", "예뻐요"])
+    assert got[("상의", "fit")][0] == 1 and sum(v[1] for k, v in got.items() if k[0] == "상의") == 1.0
