@@ -28,18 +28,21 @@ DEFAULT_URL_TEMPLATES = {
 
 
 def extract_product_fields(product_pages: DataFrame) -> DataFrame:
+    """Raw fields of every product page row: rendered flag, name, image, price texts, breadcrumbs, attribute map."""
     return extract_products(product_pages).select(
         "crawl_date", "goods_id", "path", "fetched_at", "rendered", "name", "main_thumbnail_url",
         "regular_price_text", "sale_price_text", "categories", "attributes")
 
 
 def build_attribute_map(product_pages: DataFrame) -> DataFrame:
+    """Label-to-values map of each product page's attribute list (last repeat wins) and the brand read from it."""
     return (extract_products(product_pages)
             .select("path", "fetched_at", "attributes", P.attr_value(F.col("attributes"), P.LABEL_BRAND, 1)
                     .alias("brand")))
 
 
 def split_category_path(product_pages: DataFrame) -> DataFrame:
+    """Category (breadcrumb 0) and sub-category (breadcrumb 1) of each product page."""
     return (extract_products(product_pages)
             .select("path", "fetched_at", F.get(F.col("categories"), 0).alias("category"),
                     F.get(F.col("categories"), 1).alias("sub_category")))
@@ -50,48 +53,58 @@ def _typed(product_pages: DataFrame) -> DataFrame:
 
 
 def normalize_prices(product_pages: DataFrame) -> DataFrame:
+    """Regular and sale price of each product page in whole won; a sale range gives its upper end."""
     return _typed(product_pages).select("path", "fetched_at", "regular_price", "sale_price")
 
 
 def expand_counts(product_pages: DataFrame) -> DataFrame:
+    """Monthly views and yearly sales of each product page as exact integers from texts like '1.2만 회 이상'."""
     return _typed(product_pages).select("path", "fetched_at", "views_in_recent_month", "sales_in_recent_year")
 
 
 def normalize_engagement(product_pages: DataFrame) -> DataFrame:
+    """Likes, star rating (one decimal, half up) and review count of each product page."""
     return _typed(product_pages).select("path", "fetched_at", "likes", "star_rating", "reviews")
 
 
 def extract_reviews(review_pages: DataFrame) -> DataFrame:
+    """One row per review on every review page: position, date text, cleaned text and photo address."""
     parsed = parse_review_pages(review_pages)
     return explode_reviews(parsed.where(~F.col("empty")), PAGE_COPY)
 
 
 def clean_review_text(review_pages: DataFrame) -> DataFrame:
+    """Stored text of every review: lines joined by line feeds, ends trimmed, long whitespace runs collapsed."""
     return extract_reviews(review_pages).select(*PAGE_COPY, "position", "content")
 
 
 def resolve_photo_urls(review_pages: DataFrame) -> DataFrame:
+    """Absolute address of every review's first photo, NULL when it has none."""
     return extract_reviews(review_pages).select(*PAGE_COPY, "position", "photo_url")
 
 
 def resolve_review_dates(review_pages: DataFrame) -> DataFrame:
+    """Head date of every review page, absolute or relative to its crawl day, as a calendar date."""
     return (parse_review_pages(review_pages)
             .select(*PAGE_COPY, "head_text",
                     resolve_head_date(F.col("head_text"), F.col("crawl_date")).alias("head_date")))
 
 
 def extract_product_links(listing_pages: DataFrame) -> DataFrame:
+    """Product links of every listing page in page order, with the product id each names."""
     return extract_links(listing_pages).select("crawl_date", "category_id", "page_num", "position", "href",
                                                "goods_id")
 
 
 def stamp_load_time(product_pages: DataFrame, clock: str | None = None) -> DataFrame:
+    """Load time of every product page as shop wall-clock time (UTC+9), and its partition date."""
     created = load_time(F.col("crawl_date"), clock)
     return product_pages.select("path", "fetched_at", created.alias("created_at"),
                                 F.to_date(created).alias("load_date"))
 
 
 def derive_page_keys(product_pages: DataFrame, review_pages: DataFrame) -> DataFrame:
+    """Crawl day, product, review type and page number parsed from every archived page path."""
     pk = product_path_keys(F.col("path"))
     rk = review_path_keys(F.col("path"))
     products = product_pages.select(F.lit("product").alias("source"), "path", "fetched_at",
@@ -105,10 +118,12 @@ def derive_page_keys(product_pages: DataFrame, review_pages: DataFrame) -> DataF
 
 
 def assign_review_ids(reviews: DataFrame) -> DataFrame:
+    """The 60-bit id of every stored review text, derived from the text alone."""
     return reviews.select("review_id", "goods_id", review_id(F.col("content")).alias("new_id"))
 
 
 def assign_snapshot_ids(product_pages: DataFrame) -> DataFrame:
+    """One stable snapshot id per product and crawl day, the same in every run."""
     return (product_pages.where(F.col("goods_id").isNotNull()).select("goods_id", "crawl_date").distinct()
             .withColumn("mutable_goods_info_id", snapshot_id(F.col("goods_id"), F.col("crawl_date"))))
 
