@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpointed
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(vertex, component) where component is the least vertex id reachable from it."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")).checkpoint()
+    both = checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+                        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+                        .where(F.col("a") != F.col("b")).distinct())
+    labels = checkpointed(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
     for _ in range(max_rounds):
         offered = (both.join(labels, both["b"] == labels["vertex"])
                    .select(F.col("a").alias("vertex"), F.col("component")))
-        updated = (labels.unionByName(offered).groupBy("vertex").agg(F.min("component").alias("component"))
-                   .checkpoint())
+        updated = checkpointed(labels.unionByName(offered).groupBy("vertex")
+                               .agg(F.min("component").alias("component")))
         changed = (updated.join(labels.withColumnRenamed("component", "_old"), "vertex")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = updated

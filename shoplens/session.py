@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +28,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder (cutting its lineage) and read back.
+
+    A reliable checkpoint survives the loss of the executors that computed it, unlike a
+    local one, and the folder comes from :func:`shared_root`.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, never-used folder under the shared root, named for the job run."""
     return f"{shared_root(spark)}/shoplens/{label}-{uuid.uuid4().hex[:12]}"

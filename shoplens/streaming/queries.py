@@ -21,7 +21,7 @@ from shoplens.operators.pages import mark_counting_product_pages, parsed_product
 from shoplens.plans.backfill import ParsedPages, Warehouse, backfill
 from shoplens.plans.ingest import candidates_of_parsed
 from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAPSHOTS, WORD_COUNTS
-from shoplens.session import fresh_dir
+from shoplens.session import checkpointed, fresh_dir
 from shoplens.sources.tables import Tables
 from shoplens.streaming import sinks
 
@@ -212,8 +212,8 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
         if first is None:
             return
         parsed = ParsedPages.of_parsed(
-            mark_counting_product_pages(landed_products).checkpoint(),
-            candidates_of_parsed(landed_reviews).checkpoint(),
+            checkpointed(mark_counting_product_pages(landed_products)),
+            checkpointed(candidates_of_parsed(landed_reviews)),
             landed_products.select("crawl_date").union(landed_reviews.select("crawl_date")))
         backfill(Warehouse(spark, base, f"{out}/warehouse"), parsed, from_date=first)
 
@@ -246,7 +246,7 @@ def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, o
         update_listing, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, bid: int) -> None:
-        batch = batch.checkpoint()
+        batch = checkpointed(batch)
         touched = batch.select("goods_id", "review_type").distinct()
         kept = (batch.where(F.col("kind") == "page")
                 .select("crawl_date", "goods_id", "review_type", "page_num", "path", "head_date"))
