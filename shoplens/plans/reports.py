@@ -187,6 +187,26 @@ def daily_new_reviews(reviews: DataFrame) -> DataFrame:
     return daily.withColumn("total_reviews", F.sum("new_reviews").over(w))
 
 
+def review_bursts(reviews: DataFrame, days: int = 7, factor: float = 3.0, min_reviews: int = 10) -> DataFrame:
+    """Product load days whose stored reviews jump above the product's own recent rate.
+
+    For each (goods_id, day) with reviews: new_reviews that day, the average per load day over
+    the product's previous ``days`` calendar days (days without reviews count as zero), and
+    ``burst`` when the day has at least ``min_reviews`` and more than ``factor`` times that
+    average.  Per-product windows hold one row per load day, so they stay small.
+    """
+    daily = (reviews.where(F.col("goods_id").isNotNull())
+             .groupBy("goods_id", F.to_date("created_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("new_reviews"))
+             .withColumn("_d", F.unix_date("day")))
+    w = Window.partitionBy("goods_id").orderBy("_d").rangeBetween(-days, -1)
+    avg = F.coalesce(F.sum("new_reviews").over(w), F.lit(0)) / F.lit(float(days))
+    return (daily.withColumn("recent_average", avg)
+            .withColumn("burst", (F.col("new_reviews") >= min_reviews)
+                        & (F.col("new_reviews") > F.lit(factor) * F.col("recent_average")))
+            .select("goods_id", "day", "new_reviews", "recent_average", "burst"))
+
+
 def has_photo(url) -> F.Column:
     s = unicode_strip(url)
     return s.isNotNull() & (F.upper(s) != "NULL") & (s != "")
@@ -350,6 +370,10 @@ def run_daily_new_reviews(spark, root):
     return daily_new_reviews(Tables(spark, root).reviews)
 
 
+def run_review_bursts(spark, root):
+    return review_bursts(Tables(spark, root).reviews)
+
+
 def run_review_photo_share(spark, root):
     return review_photo_share(Tables(spark, root).reviews)
 

@@ -59,3 +59,21 @@ def test_review_topics(spark):
            for r in review_topic_clusters(reviews, products).collect()}
     assert got[("바지", "colour")] == (1, 0.5, ["good", "예뻐요"])
     assert got[("상의", "fit")][0] == 1 and sum(v[1] for k, v in got.items() if k[0] == "상의") == 1.0
+
+
+def test_review_bursts_against_brute_force(spark):
+    from shoplens.plans.reports import review_bursts
+    # Made-up load history of one product: a quiet week, then a burst, plus a NULL product row.
+    rows, rid = [], 1
+    counts = {dt.date(2024, 7, 1): 1, dt.date(2024, 7, 3): 2, dt.date(2024, 7, 8): 12, dt.date(2024, 7, 9): 3}
+    for day, n in counts.items():
+        for _ in range(n):
+            rows.append((rid, 5, "x", dt.datetime.combine(day, dt.time(0))))
+            rid += 1
+    rows.append((rid, None, "y", dt.datetime(2024, 7, 8)))
+    reviews = spark.createDataFrame(rows, "review_id long, goods_id long, content string, created_at timestamp_ntz")
+    got = {r["day"]: (r["new_reviews"], r["recent_average"], r["burst"]) for r in review_bursts(reviews).collect()}
+    for day, n in counts.items():
+        prev = sum(c for d, c in counts.items() if 1 <= (day - d).days <= 7) / 7.0
+        assert got[day] == (n, prev, n >= 10 and n > 3 * prev)
+    assert got[dt.date(2024, 7, 8)][2] is True
