@@ -137,3 +137,18 @@ def test_page_files_round_trip(spark, tmp_path):
     rev = read_review_pages(spark, str(tmp_path)).first()
     assert (rev["goods_id"], rev["review_type"], rev["page_num"]) == (101, "photo", 1)
     assert read_product_pages(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_parser_survives_foreign_markup(data_dir):
+    import pyarrow.parquet as pq
+    # Web pages from another site: unclosed tags, comments, entities and "</p>" inside scripts.
+    pages = pq.read_table(f"{data_dir}/sf0.01/pages.parquet", columns=["html"]).column("html").to_pylist()
+    assert pages
+    for page in pages:
+        f = H.product_fields(page)
+        r = H.review_page_fields(page)
+        assert f["rendered"] is False and f["attributes"] is None
+        assert r["reviews"] == [] and H.listing_fields(page)["hrefs"] == []
+    doc = H.parse("<div><p>a<p>b<ul><li>x<li>y</ul><script>var s='</p><li>';</script><!-- <p>c --></div>")
+    assert [li.text() for li in doc.find_all("li")] == ["x", "y"]
+    assert [p.text() for p in doc.find_all("p")] == ["a", "b"]

@@ -119,3 +119,37 @@ def test_cursors_never_move_back(spark, data_dir):
         for typ in ("style", "photo", "goods"):
             if old is not None and old[typ] is not None:
                 assert r[typ] >= old[typ]
+
+
+PIECES = st.lists(st.lists(st.text(alphabet="ab가 \t\n 　", max_size=8), max_size=4), min_size=1, max_size=100)
+
+
+def clean_rule(pieces):
+    text = "\n".join(pieces).strip()
+    return re.sub(r"\s{4,}", "\n", text)
+
+
+def photo_rule(src):
+    if src is None:
+        return None
+    s = src.strip()
+    if not s:
+        return None
+    return "https:" + s if s.startswith("//") else s
+
+
+@SETTINGS
+@given(values=PIECES)
+def test_clean_text_rule(spark, values):
+    from shoplens.functions.text import clean_review_text
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, p array<string>")
+    got = [r[1] for r in df.select("i", clean_review_text(F.col("p"))).orderBy("i").collect()]
+    assert got == [clean_rule(v) for v in values]
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet="/ab:. 　\t", max_size=10)), min_size=1,
+                       max_size=100))
+def test_photo_rule(spark, values):
+    from shoplens.functions.text import resolve_photo_url
+    assert _apply(spark, values, resolve_photo_url) == [photo_rule(v) for v in values]
