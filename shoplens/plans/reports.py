@@ -52,7 +52,7 @@ def stale_products(products: DataFrame, snapshots: DataFrame, window_days: int =
     joined = products.select("goods_id").join(last, "goods_id", "left")
     if newest is None:
         return joined.select("goods_id", "last_seen", F.lit(None).cast("int").alias("days_since"))
-    m = F.lit(newest).cast("timestamp_ntz")
+    m = F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz")
     cutoff = m - F.make_interval(days=F.lit(window_days))
     return (joined.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
             .select("goods_id", "last_seen",
