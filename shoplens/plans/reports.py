@@ -116,6 +116,29 @@ def category_price_trend(products: DataFrame, snapshots: DataFrame, accuracy: in
                     "max_price"))
 
 
+def discount_events(products: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each run of consecutive load days a product sold below its regular price.
+
+    Snapshots are reduced to one per product and day (latest reload).  A run is a maximal
+    sequence of the product's load days, in order, that are all discounted; a day without a
+    discount (or a day with no snapshot between two discounted days) ends it.  Per run: start,
+    end, days observed and the deepest discount, 1 - sale_price / regular_price.  This is a
+    gaps-and-islands window over one product's days, so each window holds one row per day.
+    """
+    days = (dedupe_snapshots(snapshots).where(F.col("goods_id").isNotNull())
+            .join(products.where(F.col("regular_price") > 0).select("goods_id", "regular_price"), "goods_id")
+            .select("goods_id", F.to_date("created_at").alias("day"), "sale_price", "regular_price"))
+    w = Window.partitionBy("goods_id").orderBy("day")
+    flagged = days.withColumn("_off", F.col("sale_price") < F.col("regular_price")).withColumn("_seq", F.row_number().over(w))
+    runs = (flagged.where("_off")
+            .withColumn("_island", F.col("_seq") - F.row_number().over(w)))
+    depth = F.lit(1.0) - F.col("sale_price").cast("double") / F.col("regular_price").cast("double")
+    return (runs.groupBy("goods_id", "_island")
+            .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("days"),
+                 F.max(depth).alias("deepest_discount"))
+            .drop("_island"))
+
+
 def engagement_growth(snapshots: DataFrame) -> DataFrame:
     """Per product: likes at first and last observation and the gain per day between them."""
     rows = snapshots.where(F.col("goods_id").isNotNull() & F.col("likes").isNotNull())
@@ -350,6 +373,11 @@ def run_category_price_trend(spark, root):
     return category_price_trend(t.products, t.snapshots)
 
 
+def run_discount_events(spark, root):
+    t = Tables(spark, root)
+    return discount_events(t.products, t.snapshots)
+
+
 def run_engagement_growth(spark, root):
     return engagement_growth(Tables(spark, root).snapshots)
 

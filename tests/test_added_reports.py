@@ -77,3 +77,26 @@ def test_review_bursts_against_brute_force(spark):
         prev = sum(c for d, c in counts.items() if 1 <= (day - d).days <= 7) / 7.0
         assert got[day] == (n, prev, n >= 10 and n > 3 * prev)
     assert got[dt.date(2024, 7, 8)][2] is True
+
+
+def test_discount_events_against_brute_force(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    regular = {r["goods_id"]: r["regular_price"] for r in t.products.collect() if (r["regular_price"] or 0) > 0}
+    by_product = defaultdict(list)
+    for r in reports.dedupe_snapshots(t.snapshots).where("goods_id IS NOT NULL").collect():
+        if r["goods_id"] in regular:
+            by_product[r["goods_id"]].append((r["created_at"].date(), r["sale_price"]))
+    want = set()
+    for g, days in by_product.items():
+        days.sort()
+        run = []
+        for day, price in days + [(None, None)]:
+            if price is not None and price < regular[g]:
+                run.append((day, 1 - price / regular[g]))
+                continue
+            if run:
+                want.add((g, run[0][0], run[-1][0], len(run), round(max(d for _, d in run), 9)))
+            run = []
+    got = {(r["goods_id"], r["start_day"], r["end_day"], r["days"], round(r["deepest_discount"], 9))
+           for r in reports.discount_events(t.products, t.snapshots).collect()}
+    assert got == want
