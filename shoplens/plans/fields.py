@@ -189,6 +189,33 @@ def listing_rank_changes(listing_pages: DataFrame) -> DataFrame:
                        prev_day.alias("previous_date"), (F.col("best_position") - prev_pos).alias("position_change"))
 
 
+def assortment_churn(listing_pages: DataFrame) -> DataFrame:
+    """Per category and crawl day: products listed, newly listed and no longer listed since the
+    category's previous crawl day (on its first crawl day every listed product counts as new).
+
+    Days are those on which the category's listing was fetched, linked or not; the per-category
+    window holds one row per crawl day, and the comparisons are joins on (category, day, product).
+    """
+    listed = (extract_links(listing_pages).where(F.col("goods_id").isNotNull())
+              .select("category_id", "crawl_date", "goods_id").distinct())
+    w = Window.partitionBy("category_id").orderBy("crawl_date")
+    days = (listing_pages.select("category_id", "crawl_date").distinct()
+            .withColumn("prev_date", F.lag("crawl_date").over(w)))
+    prev = listed.select("category_id", F.col("crawl_date").alias("prev_date"), "goods_id")
+    today = listed.join(days, ["category_id", "crawl_date"])
+    new = (today.join(prev, ["category_id", "prev_date", "goods_id"], "left_anti")
+           .groupBy("category_id", "crawl_date").agg(F.count(F.lit(1)).alias("new_products")))
+    gone = (prev.join(days.where(F.col("prev_date").isNotNull()), ["category_id", "prev_date"])
+            .join(listed, ["category_id", "crawl_date", "goods_id"], "left_anti")
+            .groupBy("category_id", "crawl_date").agg(F.count(F.lit(1)).alias("dropped_products")))
+    counts = today.groupBy("category_id", "crawl_date").agg(F.count(F.lit(1)).alias("listed_products"))
+    return (days.join(counts, ["category_id", "crawl_date"], "left").join(new, ["category_id", "crawl_date"], "left")
+            .join(gone, ["category_id", "crawl_date"], "left")
+            .select("category_id", "crawl_date", "prev_date",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("listed_products", "new_products", "dropped_products")]))
+
+
 def crawl_coverage(listing_pages: DataFrame, product_pages: DataFrame, review_pages: DataFrame) -> DataFrame:
     """Per crawl day: listings, linked products, product and review pages reached, rendered or not."""
     links = extract_links(listing_pages).where(F.col("goods_id").isNotNull())
@@ -288,6 +315,10 @@ def run_listing_rank_changes(spark, root):
     return listing_rank_changes(Tables(spark, root).listing_pages)
 
 
+def run_assortment_churn(spark, root):
+    return assortment_churn(Tables(spark, root).listing_pages)
+
+
 def run_crawl_coverage(spark, root):
     t = Tables(spark, root)
     return crawl_coverage(t.listing_pages, t.product_pages, t.review_pages)

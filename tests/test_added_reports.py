@@ -100,3 +100,22 @@ def test_discount_events_against_brute_force(spark, data_dir):
     got = {(r["goods_id"], r["start_day"], r["end_day"], r["days"], round(r["deepest_discount"], 9))
            for r in reports.discount_events(t.products, t.snapshots).collect()}
     assert got == want
+
+
+def test_assortment_churn_against_brute_force(spark, data_dir):
+    from shoplens.plans.fields import assortment_churn
+    pages = Tables(spark, f"{data_dir}/odd").listing_pages
+    listed = defaultdict(set)
+    for r in extract_links(pages).where("goods_id IS NOT NULL").collect():
+        listed[(r["category_id"], r["crawl_date"])].add(r["goods_id"])
+    days = defaultdict(set)
+    for r in pages.select("category_id", "crawl_date").collect():
+        days[r["category_id"]].add(r["crawl_date"])
+    want = set()
+    for cat, ds in days.items():
+        prev = None
+        for d in sorted(ds):
+            now, before = listed.get((cat, d), set()), listed.get((cat, prev), set()) if prev else set()
+            want.add((cat, d, prev, len(now), len(now - before), len(before - now) if prev else 0))
+            prev = d
+    assert {tuple(r) for r in assortment_churn(pages).collect()} == want
