@@ -1,8 +1,9 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as the vertex id and repeatedly take the least label among neighbours
-until nothing changes.  Each round is a join and a map-side combined aggregate;
-the lineage is cut with ``checkpoint()`` every round so long chains stay cheap.
+Labels start as the vertex id.  Each round a vertex takes the least label among its
+neighbours and also its label's own label (pointer jumping), so a chain of length d
+settles in about log d rounds instead of d.  Each round is two joins and a map-side
+combined aggregate; the lineage is cut with a checkpoint every round.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     for _ in range(max_rounds):
         offered = (both.join(labels, both["b"] == labels["vertex"])
                    .select(F.col("a").alias("vertex"), F.col("component")))
-        updated = checkpointed(labels.unionByName(offered).groupBy("vertex")
+        parent = labels.select(F.col("vertex").alias("_p"), F.col("component").alias("_pc"))
+        jumped = (labels.join(parent, labels["component"] == parent["_p"])
+                  .select("vertex", F.col("_pc").alias("component")))
+        updated = checkpointed(labels.unionByName(offered).unionByName(jumped).groupBy("vertex")
                                .agg(F.min("component").alias("component")))
         changed = (updated.join(labels.withColumnRenamed("component", "_old"), "vertex")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
