@@ -153,3 +153,20 @@ def test_clean_text_rule(spark, values):
 def test_photo_rule(spark, values):
     from shoplens.functions.text import resolve_photo_url
     assert _apply(spark, values, resolve_photo_url) == [photo_rule(v) for v in values]
+
+
+def href_rule(h):
+    if h is None:
+        return None
+    bare = re.sub(r"[?#].*$", "", h, flags=re.S)
+    if bare.endswith("/"):
+        bare = bare[:-1]
+    last = bare.rsplit("/", 1)[-1]
+    return int(last) if re.fullmatch(r"[0-9]+", last) and int(last) < 2**63 else None
+
+
+@SETTINGS
+@given(values=st.lists(st.text(alphabet="/goods0123456789?#=&ab.:", max_size=20), min_size=1, max_size=150))
+def test_href_rule(spark, values):
+    from shoplens.functions.keys import goods_id_from_href
+    assert _apply(spark, values, goods_id_from_href) == [href_rule(v) for v in values]
