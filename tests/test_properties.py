@@ -170,3 +170,18 @@ def href_rule(h):
 def test_href_rule(spark, values):
     from shoplens.functions.keys import goods_id_from_href
     assert _apply(spark, values, goods_id_from_href) == [href_rule(v) for v in values]
+
+
+def rating_rule(v):
+    from decimal import ROUND_HALF_UP
+    if v is None or not re.fullmatch(r"[0-9]+(\.[0-9]+)?", v):
+        return None
+    r = Decimal(v).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+    return r if abs(r) < 10 else None
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.from_regex(r"\A[0-9]{1,2}(\.[0-9]{1,3})?\Z"),
+                                 st.text(alphabet="0123456789.a", max_size=5)), min_size=1, max_size=150))
+def test_rating_rule(spark, values):
+    assert _apply(spark, values, P.parse_star_rating) == [rating_rule(v) for v in values]
