@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpointed
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the least vertex id reachable from it."""
     both = checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
                         .where(F.col("a") != F.col("b")).distinct())
     labels = checkpointed(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both["b"] == labels["vertex"])
                    .select(F.col("a").alias("vertex"), F.col("component")))
         parent = labels.select(F.col("vertex").alias("_p"), F.col("component").alias("_pc"))
@@ -32,5 +32,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
