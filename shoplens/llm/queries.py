@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import curriculum, decontaminate, licenses, main_text, toxicity
+from shoplens.llm import curriculum, decontaminate, licenses, line_dedup, main_text, minhash, toxicity, vectors
+from shoplens.llm import personal_data as personal_data_spans
 from shoplens.llm.tables import read
 
 
@@ -51,3 +52,34 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its group of near duplicates by four-word shingles, and whether it is kept."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    groups = minhash.near_duplicate_groups(docs, width=4)
+    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
+                         F.col("component").alias("component_id"), "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding: how many others are nearly parallel to it, its group, and whether it is kept."""
+    groups = vectors.similar_vectors(read(spark, root, "embeddings"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its text without the lines that occur before, and how many were removed."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_removed", "text")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many spans of personal data of each kind it has, and where."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = personal_data_spans.find_personal_data(docs)
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("personal", lambda s: s["kind"] != "id")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data_spans.KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("personal").alias("spans"))
