@@ -3,7 +3,7 @@
 Labels start as the vertex id.  Each round a vertex takes the least label among its
 neighbours and also its label's own label (pointer jumping), so a chain of length d
 settles in about log d rounds instead of d.  Each round is two joins and a map-side
-combined aggregate; the lineage is cut with a checkpoint every round.
+combined aggregate; each round's labels are written to the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpointed
+from shoplens.session import stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the least vertex id reachable from it."""
-    both = checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    both = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
                         .where(F.col("a") != F.col("b")).distinct())
-    labels = checkpointed(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
+    labels = stored(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
     while True:
         offered = (both.join(labels, both["b"] == labels["vertex"])
-                   .select(F.col("a").alias("vertex"), F.col("component")))
+                   .select(F.col("a").alias("vertex"), "component"))
         parent = labels.select(F.col("vertex").alias("_p"), F.col("component").alias("_pc"))
         jumped = (labels.join(parent, labels["component"] == parent["_p"])
-                  .select("vertex", F.col("_pc").alias("component")))
-        updated = checkpointed(labels.unionByName(offered).unionByName(jumped).groupBy("vertex")
-                               .agg(F.min("component").alias("component")))
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "vertex")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+                  .select("vertex", F.col("_pc").alias("component"), F.col("component").alias("before")))
+        labels = stored(offered.withColumn("before", F.lit(None)).unionByName(jumped).groupBy("vertex")
+                              .agg(F.min("component").alias("component"), F.min("before").alias("before")))
+        settled = labels.where(F.col("component") < F.col("before")).isEmpty()
+        labels = labels.select("vertex", "component")
+        if settled:
             return labels

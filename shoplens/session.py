@@ -43,6 +43,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/shoplens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """``df`` written as a new Parquet table in the shared folder and read back.
+
+    A checkpoint remembers what the planner has derived about its columns.  In a loop these facts
+    multiply with every turn until planning takes longer than the work; a table read from storage has none.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
