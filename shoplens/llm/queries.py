@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import curriculum, decontaminate, licenses, line_dedup, main_text, minhash, toxicity, vectors
+from shoplens.llm import (curriculum, decontaminate, licenses, line_dedup, main_text, minhash, suffixes, toxicity,
+                          vectors)
 from shoplens.llm import personal_data as personal_data_spans
 from shoplens.llm.tables import read
 
@@ -83,3 +84,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("personal", lambda s: s["kind"] != "id")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data_spans.KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("personal").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the bytes that repeat an earlier passage of 100 bytes or more, and a digest of the rest."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return suffixes.remove_repeats(docs).select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans",
+                                                F.col("kept.sha256").alias("kept_sha256"))
