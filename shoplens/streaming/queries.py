@@ -37,19 +37,17 @@ NEW_PAGES = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("head_date", T.DateType())])
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
-    """Files landing in ``folder`` (only names matching ``name_glob``) as a stream with a declared schema."""
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """The files of a table as a stream with a declared schema; ``path`` is their folder, or one file."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return stream_table(spark, root, Tables.schema(name), name_glob=f"{name}.parquet")
+    # Streams take a plain path for a folder; a pattern also finds a table that is a single file.
+    return stream_table(spark, f"{root.rstrip('/')}/{name}.parque[t]", Tables.schema(name))
 
 
 def _start(df: DataFrame, out: str, handler, mode: str = "update", available_now: bool = True) -> StreamingQuery:
