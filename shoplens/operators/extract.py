@@ -62,24 +62,8 @@ def _arrow_type(dt: T.DataType):
     raise TypeError(f"unsupported type {dt}")
 
 
-def spread_small_input(pages: DataFrame) -> DataFrame:
-    """Give a batch input with fewer partitions than the cluster has cores one partition per core.
-
-    Parsing is CPU-bound Python, and a small page table is often one Parquet row group and so one
-    task.  Large inputs already split into many partitions and are left alone, so their html is
-    never shuffled.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def _parse_pass(pages: DataFrame, parse, fields: T.StructType, html_col: str = "html") -> DataFrame:
     """Run ``parse(html) -> dict`` over every row; output = input columns without html + fields."""
-    pages = spread_small_input(pages)
     keep = [c for c in pages.columns if c != html_col]
     out_schema = T.StructType([pages.schema[c] for c in keep] + list(fields.fields))
     names = [f.name for f in fields.fields]
