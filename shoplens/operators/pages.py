@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import prices as P
 from shoplens.functions.dates import resolve_head_date
+from shoplens.functions.keys import product_path_keys
 from shoplens.operators.extract import extract_products, parse_review_pages
 
 REVIEW_PAGE_KEY = ["crawl_date", "goods_id", "review_type", "page_num"]
@@ -63,7 +64,10 @@ def mark_counting_product_pages(parsed: DataFrame) -> DataFrame:
     fetches of one page, so it cannot skew.
     """
     distinct = parsed.dropDuplicates(["crawl_date", "goods_id", "path", "fetched_at", "html_md5"])
-    w = Window.partitionBy("path", "rendered").orderBy(*_version_order())
+    # One fetch filed under several days counts for the day in its path, else for the latest.
+    own_day = F.coalesce(F.col("crawl_date") == product_path_keys(F.col("path"))["crawl_date"], F.lit(False))
+    w = Window.partitionBy("path", "rendered").orderBy(*_version_order(), own_day.desc(), F.col("crawl_date").desc(),
+                                                       F.col("goods_id").desc())
     ranked = distinct.withColumn("_rank", F.row_number().over(w))
     return (ranked.withColumn("counting", F.col("rendered") & (F.col("_rank") == 1))
             .drop("_rank"))
