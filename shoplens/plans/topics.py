@@ -30,22 +30,21 @@ def _member_of(seeds: list[str]):
 
 
 def review_topics(reviews: DataFrame) -> DataFrame:
-    """(review_id, goods_id, topic) with the topic whose seed words occur most (first topic on ties)."""
+    """(review_id, goods_id, topic, content) with the topic whose seed words occur most (first topic on ties)."""
     words = split_words(F.lower(F.col("content")))
     hits = [F.size(F.filter(words, _member_of(seeds))).alias(t) for t, seeds in TOPIC_SEEDS.items()]
-    scored = reviews.where(F.col("content").isNotNull()).select("review_id", "goods_id", *hits)
+    scored = reviews.where(F.col("content").isNotNull()).select("review_id", "goods_id", "content", *hits)
     best = F.greatest(*[F.col(t) for t in TOPICS])
     topic = F.lit("other")
     for t in reversed(TOPICS):
         topic = F.when((F.col(t) == best) & (best > 0), F.lit(t)).otherwise(topic)
-    return scored.select("review_id", "goods_id", topic.alias("topic"))
+    return scored.select("review_id", "goods_id", topic.alias("topic"), "content")
 
 
 def review_topic_clusters(reviews: DataFrame, products: DataFrame, top_words: int = 5) -> DataFrame:
     """Per category and topic: reviews assigned, their share of the category's reviews, and the
     most frequent words of those reviews beyond the seed words (ties by word)."""
-    assigned = (review_topics(reviews).join(products.select("goods_id", "category"), "goods_id", "left")
-                .join(reviews.select("review_id", "content"), "review_id"))
+    assigned = (review_topics(reviews).join(products.select("goods_id", "category"), "goods_id", "left"))
     counts = assigned.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("reviews"))
     totals = counts.groupBy("category").agg(F.sum("reviews").alias("_total"))
     seeds = [w for ws in TOPIC_SEEDS.values() for w in ws]
@@ -57,7 +56,11 @@ def review_topic_clusters(reviews: DataFrame, products: DataFrame, top_words: in
     listed = (top.groupBy("category", "topic")
               .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_w"))
               .select("category", "topic", F.col("_w.word").alias("top_words")))
-    return (counts.join(totals, ["category"]).join(listed, ["category", "topic"], "left")
+    # Reviews of products without a category form a group of their own.
+    totals = totals.withColumnRenamed("category", "_category")
+    listed = listed.withColumnsRenamed({"category": "_of", "topic": "_topic"})
+    return (counts.join(totals, counts["category"].eqNullSafe(totals["_category"]))
+            .join(listed, counts["category"].eqNullSafe(listed["_of"]) & (counts["topic"] == listed["_topic"]), "left")
             .select("category", "topic", "reviews", (F.col("reviews") / F.col("_total")).alias("share"),
                     "top_words"))
 
