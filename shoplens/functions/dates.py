@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Shop wall-clock time is UTC+9 without daylight saving.
 SHOP_UTC_OFFSET_HOURS = 9
 NEVER_SEEN = _dt.date(1990, 1, 1)
-_MAX_DAYS_BACK = 700_000
 
 
 def resolve_head_date(text: Column, crawl_date: Column) -> Column:
@@ -23,10 +22,9 @@ def resolve_head_date(text: Column, crawl_date: Column) -> Column:
     parts = F.split(ymd, "\\.")
     iso = F.concat_ws("-", parts.getItem(0), F.lpad(parts.getItem(1), 2, "0"),
                       F.lpad(parts.getItem(2), 2, "0"))
-    days = F.regexp_extract(text, "^([0-9]+)일 전$", 1).try_cast("bigint")
+    days = F.regexp_extract(text, "^([0-9]+)일 전$", 1).try_cast("int")
     return (F.when(text.rlike("^[0-9]{4}\\.[0-9]{1,2}\\.[0-9]{1,2}$"), F.try_to_date(iso, "yyyy-MM-dd"))
-            .when(text.rlike("^[0-9]+일 전$") & (days <= _MAX_DAYS_BACK),
-                  F.date_sub(crawl_date, days.cast("int")))
+            .when(text.rlike("^[0-9]+일 전$"), F.date_sub(crawl_date, days))
             .when(text.rlike("^([0-9]+(시간|분)|방금) 전$"), F.date_sub(crawl_date, 1)))
 
 

@@ -72,6 +72,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {})
         self.stack = [self.root]
+        self.apart = False
 
     def _close_open(self, tag: str, stop_at: frozenset) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -105,8 +106,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # The parser hands over one text in parts when it holds a bare '<'.
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str) and not self.apart:
+            siblings[-1] += data
+        elif data:
+            siblings.append(data)
+        self.apart = False
+
+    def handle_comment(self, data):
+        self.apart = True
 
 
 def parse(html: str | None) -> Element:
@@ -185,4 +194,4 @@ def review_page_fields(html: str | None) -> dict:
 def listing_fields(html: str | None) -> dict:
     """``href`` of every ``a.item`` that has one, in document order, repeats kept."""
     doc = parse(html)
-    return {"hrefs": [a.attrs["href"] for a in doc.find_all("a", "item") if a.attrs.get("href") is not None]}
+    return {"hrefs": [a.attrs["href"] or "" for a in doc.find_all("a", "item") if "href" in a.attrs]}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRODUCT_PATH = "^product_detail/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]+)\\.html$"
-REVIEW_PATH = "^product_review/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]+)/(style|photo|goods)/([0-9]+)\\.html$"
+PRODUCT_PATH = "^product_detail/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]+)\\.html\\z"
+REVIEW_PATH = "^product_review/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]+)/(style|photo|goods)/([0-9]+)\\.html\\z"
 
 
 def product_path_keys(path: Column) -> dict[str, Column]:
@@ -30,9 +30,9 @@ def review_path_keys(path: Column) -> dict[str, Column]:
 
 def goods_id_from_href(href: Column) -> Column:
     """Product id named by a link: last path segment after dropping query, fragment and one '/'."""
-    bare = F.regexp_replace(F.regexp_replace(href, "(?s)[?#].*$", ""), "/$", "")
+    bare = F.regexp_replace(F.regexp_replace(href, "(?s)[?#].*\\z", ""), "/\\z", "")
     last = F.substring_index(bare, "/", -1)
-    return F.when(last.rlike("^[0-9]+$"), last.try_cast("bigint"))
+    return F.when(last.rlike("^[0-9]+\\z"), last.try_cast("bigint"))
 
 
 def review_id(content: Column) -> Column:

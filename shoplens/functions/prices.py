@@ -19,7 +19,12 @@ TOP_BAND = 100
 
 
 def _digits_to_long(text: Column) -> Column:
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike("^[0-9]+\\z"), text.try_cast("bigint"))
+
+
+def _decimal(number: Column) -> Column:
+    """A plain decimal text as a number, cut (not rounded) after ten places, so that later rounding is right."""
+    return F.regexp_replace(number, "(\\.[0-9]{10})[0-9]+\\z", "$1").try_cast("decimal(38,10)")
 
 
 def normalize_price(text: Column) -> Column:
@@ -29,7 +34,7 @@ def normalize_price(text: Column) -> Column:
     rest must be ASCII digits.  '39,000 ~ 45,000원' gives 45000, '' gives NULL.
     """
     tail = F.substring_index(text, "~", -1)
-    s = F.regexp_replace(unicode_strip(tail), "원$", "")
+    s = F.regexp_replace(unicode_strip(tail), "원\\z", "")
     return _digits_to_long(F.replace(s, F.lit(","), F.lit("")))
 
 
@@ -40,13 +45,13 @@ def expand_count(value: Column) -> Column:
     trailing 만 (x10,000) or 천 (x1,000); the floor of the exact decimal product.
     """
     word = F.substring_index(value, " ", 1)
-    s = F.regexp_replace(F.replace(word, F.lit(","), F.lit("")), "[개회]$", "")
+    s = F.regexp_replace(F.replace(word, F.lit(","), F.lit("")), "[개회]\\z", "")
     mult = (F.when(s.endswith("만"), F.lit(10_000))
             .when(s.endswith("천"), F.lit(1_000))
             .otherwise(F.lit(1)))
-    number = F.regexp_replace(s, "[만천]$", "")
-    amount = F.try_multiply(number.try_cast("decimal(38,10)"), mult.cast("decimal(10,0)"))
-    return F.when(number.rlike("^[0-9]+(\\.[0-9]+)?$"), F.floor(amount).try_cast("bigint"))
+    number = F.regexp_replace(s, "[만천]\\z", "")
+    amount = F.try_multiply(_decimal(number), mult.cast("decimal(10,0)"))
+    return F.when(number.rlike("^[0-9]+(\\.[0-9]+)?\\z"), F.floor(amount).try_cast("bigint"))
 
 
 def parse_likes(value: Column) -> Column:
@@ -56,15 +61,15 @@ def parse_likes(value: Column) -> Column:
 
 def parse_star_rating(value: Column) -> Column:
     """Rating rounded half up to one decimal; NULL if unreadable or not fitting DECIMAL(2,1)."""
-    number = value.try_cast("decimal(38,10)")
+    number = _decimal(value)
     rounded = F.round(number, 1).try_cast("decimal(2,1)")
-    return F.when(value.rlike("^[0-9]+(\\.[0-9]+)?$"), rounded)
+    return F.when(value.rlike("^[0-9]+(\\.[0-9]+)?\\z"), rounded)
 
 
 def parse_review_count(value: Column) -> Column:
     """Review count from the text '후기 N개' ('후기 2,345개' gives 2345)."""
-    n = F.regexp_extract(value, "^후기 ([0-9,]+)개$", 1)
-    return F.when(value.rlike("^후기 [0-9,]+개$"), _digits_to_long(F.replace(n, F.lit(","), F.lit(""))))
+    n = F.regexp_extract(value, "^후기 ([0-9,]+)개\\z", 1)
+    return F.when(value.rlike("^후기 [0-9,]+개\\z"), _digits_to_long(F.replace(n, F.lit(","), F.lit(""))))
 
 
 def attr_value(attributes: Column, label: str, index: int) -> Column:
