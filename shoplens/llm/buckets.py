@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import sent_if_small
 from shoplens.operators.graph import connected_components
 from shoplens.session import checkpointed
 
@@ -24,11 +25,17 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     profiles cheaply.  ``texts`` gives (id, text) for a table of ids, and ``confirm`` keeps the true links
     of (a, b, left, right), where left and right are the texts.
     """
-    buckets = checkpointed(members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    # Most buckets hold one item.  Counting short hashes of them first keeps the bulk of the rows small.
+    short = F.hash("bucket")
+    shared = checkpointed(members.groupBy(short.alias("short")).count().where("count > 1").select("short"))
+    places = checkpointed(members.select("id", "bucket").join(sent_if_small(shared), short == F.col("short"))
+                          .select("id", "bucket"))
+    buckets = checkpointed(places.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                            .where(F.col("low") < F.col("high")))
-    members = checkpointed(members.join(buckets, "bucket"))
-    profiles = members.select("id", "profile").groupBy("id").agg(F.first("profile").alias("profile"))
-    profiles = checkpointed(profiles)
+    places = checkpointed(places.join(buckets, "bucket"))
+    wanted = checkpointed(places.select("id").distinct())
+    profiles = checkpointed(members.select("id", "profile").join(sent_if_small(wanted), "id").distinct())
+    members = checkpointed(places.join(profiles, "id"))
 
     hubs = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

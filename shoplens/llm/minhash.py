@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoplens.llm.buckets import linked_groups
+from shoplens.llm.tables import sent_if_small
 from shoplens.llm.words import utf8
 from shoplens.session import checkpointed
 
@@ -134,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           F.explode("bands").alias("bucket"))
 
     def texts(wanted: DataFrame) -> DataFrame:
-        found = docs.select(F.col(key).alias("id"), utf8(text).alias("text")).join(wanted, "id")
+        found = docs.select(F.col(key).alias("id"), utf8(text).alias("text")).join(sent_if_small(wanted), "id")
         return found.groupBy("id").agg(F.min("text").alias("text"))
 
     groups = linked_groups(members, lambda one, other: _may_match(one, other, percent), texts,

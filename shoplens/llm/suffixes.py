@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import sent_if_small
 from shoplens.llm.words import utf8
 from shoplens.session import stored
 
@@ -141,8 +142,8 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
                                                   "id": ids, "start": starts, "windows": windows})
 
     filed = stored(texts.mapInArrow(file, "hash long, content long, id long, start long, windows long"))
-    shared = filed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    filed = stored(filed.join(shared, "hash"))
+    shared = stored(filed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    filed = stored(filed.join(sent_if_small(shared), "hash"))
     kinds = stored(filed.groupBy("hash", "content").agg(F.min(F.struct("id", "start", "windows")).alias("first"),
                                                         F.count("*").alias("n")))
     copies = (filed.join(kinds.where("n > 1"), ["hash", "content"])
@@ -184,7 +185,7 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
         if held:
             yield done(held)
 
-    strings = texts.join(wanted, "id").select("id", "text", "segments").mapInArrow(
+    strings = texts.join(sent_if_small(wanted, 3 * F.size("segments")), "id").select("id", "text", "segments").mapInArrow(
         cut, "hash long, id long, start long, bytes binary")
     matches = strings.repartition("hash").sortWithinPartitions("hash").mapInArrow(compare, "id long, start long, end long")
     return copies.unionByName(matches)
@@ -214,5 +215,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             out.append((len(value), removed, spans, kept, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "bytes", "sha256"])
 
-    joined = docs.join(gone, F.col(key) == F.col("_id"), "left")
+    joined = docs.join(sent_if_small(gone, 2 * F.size("_gone")), F.col(key) == F.col("_id"), "left")
     return joined.withColumn(output, without(utf8(text), F.col("_gone.start"), F.col("_gone.end"))).drop("_id", "_gone")

@@ -14,6 +14,20 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: Values that a table may hold in all to be sent to every task: at most some tens of MB.
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def sent_if_small(table: DataFrame, values=None) -> DataFrame:
+    """``table`` marked for a broadcast join if it is small, so that the other side needn't be shuffled.
+
+    ``table`` must be stored already, as it is counted first.  ``values`` is the number of values in a row;
+    2 by default.  Larger tables are joined by a shuffle.
+    """
+    held = table.agg(F.sum(F.lit(2) if values is None else values)).first()[0] or 0
+    return F.broadcast(table) if held <= MAX_BROADCAST_VALUES else table
+
+
 def numbered(rows: DataFrame, *order, output: str = "rank") -> DataFrame:
     """``rows`` with their position (from 0) in the given order, without a single-task window.
 
