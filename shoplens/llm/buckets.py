@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import sent_if_small
 from shoplens.operators.graph import connected_components
-from shoplens.session import checkpointed
+from shoplens.session import stored
 
 
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
@@ -27,44 +27,44 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     """
     # Most buckets hold one item.  Counting short hashes of them first keeps the bulk of the rows small.
     short = F.hash("bucket")
-    shared = checkpointed(members.groupBy(short.alias("short")).count().where("count > 1").select("short"))
-    places = checkpointed(members.select("id", "bucket").join(sent_if_small(shared), short == F.col("short"))
+    shared = stored(members.groupBy(short.alias("short")).count().where("count > 1").select("short"))
+    places = stored(members.select("id", "bucket").join(sent_if_small(shared), short == F.col("short"))
                           .select("id", "bucket"))
-    buckets = checkpointed(places.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    buckets = stored(places.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                            .where(F.col("low") < F.col("high")))
-    places = checkpointed(places.join(buckets, "bucket"))
-    wanted = checkpointed(places.select("id").distinct())
-    profiles = checkpointed(members.select("id", "profile").join(sent_if_small(wanted), "id").distinct())
-    members = checkpointed(places.join(profiles, "id"))
+    places = stored(places.join(buckets, "bucket"))
+    wanted = stored(places.select("id").distinct())
+    profiles = stored(members.select("id", "profile").join(sent_if_small(wanted), "id").distinct())
+    members = stored(places.join(profiles, "id"))
 
     hubs = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     one = profiles.select(F.col("id").alias("a"), F.col("profile").alias("p"))
     two = profiles.select(F.col("id").alias("b"), F.col("profile").alias("q"))
-    tried = checkpointed(hubs.join(one, "a").join(two, "b").where(near(F.col("p"), F.col("q"))).select("a", "b"))
+    tried = stored(hubs.join(one, "a").join(two, "b").where(near(F.col("p"), F.col("q"))).select("a", "b"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        full = checkpointed(texts(checkpointed(ids)))
+        full = stored(texts(stored(ids)))
         left = full.select(F.col("id").alias("a"), F.col("text").alias("left"))
         right = full.select(F.col("id").alias("b"), F.col("text").alias("right"))
-        return checkpointed(confirm(pairs.join(left, "a").join(right, "b")).select("a", "b"))
+        return stored(confirm(pairs.join(left, "a").join(right, "b")).select("a", "b"))
 
     links = confirmed(tried)
     groups = connected_components(links, "a", "b")
 
-    grouped = checkpointed(members.join(groups, members["id"] == groups["vertex"], "left")
+    grouped = stored(members.join(groups, members["id"] == groups["vertex"], "left")
                            .select("bucket", "id", "profile", F.coalesce("component", "id").alias("group")))
-    torn = checkpointed(grouped.groupBy("bucket").agg(F.min("group").alias("main"), F.max("group").alias("last"))
+    torn = stored(grouped.groupBy("bucket").agg(F.min("group").alias("main"), F.max("group").alias("last"))
                         .where(F.col("main") < F.col("last")).select("bucket", "main"))
-    torn = checkpointed(grouped.join(torn, "bucket"))
+    torn = stored(grouped.join(torn, "bucket"))
     outside = torn.where(F.col("group") != F.col("main")).select("bucket", F.col("id").alias("x"),
                                                                 F.col("profile").alias("p"), F.col("group").alias("of"))
     others = torn.select("bucket", F.col("id").alias("y"), F.col("profile").alias("q"), "group")
     crossing = (outside.join(others, "bucket").where((F.col("of") > F.col("group")) & near(F.col("p"), F.col("q")))
                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
                 .join(tried, ["a", "b"], "left_anti"))
-    crossing = checkpointed(crossing)
+    crossing = stored(crossing)
     if crossing.isEmpty():
         return groups
     return connected_components(links.unionByName(confirmed(crossing)), "a", "b")

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from shoplens.llm.buckets import linked_groups
 from shoplens.llm.tables import sent_if_small
 from shoplens.llm.words import utf8
-from shoplens.session import checkpointed
+from shoplens.session import stored
 
 BANDS, ROWS = 24, 4
 _BITS_PER_LONG = 32
@@ -126,9 +126,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Documents are linked when their shingle sets share at least ``percent`` % of their union.
     ``component`` is the smallest id reachable over links; the document that has it is ``kept``.
     """
-    signed = checkpointed(signatures(docs, key, text, width))
+    signed = stored(signatures(docs, key, text, width))
     linkable = signed.where(F.col("digest").isNotNull() & F.col("id").isNotNull())
-    sets = checkpointed(linkable.groupBy("digest").agg(
+    sets = stored(linkable.groupBy("digest").agg(
         F.min("id").alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands"),
         F.first("bits").alias("bits")))
     members = sets.select(F.col("first").alias("id"), F.struct("size", "bits").alias("profile"),
@@ -140,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     groups = linked_groups(members, lambda one, other: _may_match(one, other, percent), texts,
                            lambda pairs: _confirmed(pairs, width, percent))
-    classes = checkpointed(sets.join(groups, sets["first"] == groups["vertex"], "left")
+    classes = stored(sets.join(groups, sets["first"] == groups["vertex"], "left")
                            .select("digest", F.coalesce("component", "first").alias("component")))
     return (signed.join(classes, "digest", "left")
             .select("id", "size", F.coalesce("component", "id").alias("component"))
