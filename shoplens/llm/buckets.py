@@ -1,7 +1,8 @@
 """Linking similar items that share buckets, without making all pairs of a bucket.
 
-All members of a bucket are first compared with two of them, which links nearly all of a group of
-copies.  Then members of different groups that still share a bucket are compared with each other.
+All members of a bucket are first compared with two of them, the lowest and the highest id, which links
+nearly all of a group of copies.  In a bucket of up to three these are all pairs.  In larger ones, members of
+different groups that still share a bucket are then compared with each other.
 No link between groups is lost, and pairs inside a group that hangs together are never made.
 """
 
@@ -28,20 +29,14 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     # Most buckets hold one item.  Counting short hashes of them first keeps the bulk of the rows small.
     short = F.hash("bucket")
     shared = stored(members.groupBy(short.alias("short")).count().where("count > 1").select("short"))
-    places = stored(members.select("id", "bucket").join(sent_if_small(shared), short == F.col("short"))
-                          .select("id", "bucket"))
-    buckets = stored(places.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                           .where(F.col("low") < F.col("high")))
-    places = stored(places.join(buckets, "bucket"))
-    wanted = stored(places.select("id").distinct())
-    profiles = stored(members.select("id", "profile").join(sent_if_small(wanted), "id").distinct())
-    members = stored(places.join(profiles, "id"))
-
-    hubs = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    one = profiles.select(F.col("id").alias("a"), F.col("profile").alias("p"))
-    two = profiles.select(F.col("id").alias("b"), F.col("profile").alias("q"))
-    tried = stored(hubs.join(one, "a").join(two, "b").where(near(F.col("p"), F.col("q"))).select("a", "b"))
+    places = stored(members.join(sent_if_small(shared), short == F.col("short")).select("id", "profile", "bucket"))
+    ends = stored(places.groupBy("bucket")
+                  .agg(F.count("*").alias("n"), F.min("id").alias("low"), F.min_by("profile", "id").alias("p"),
+                       F.max("id").alias("high"), F.max_by("profile", "id").alias("q")).where("low < high"))
+    to_low = F.when((F.col("id") != F.col("low")) & near(F.col("profile"), F.col("p")), F.col("low"))
+    to_high = F.when(~F.col("id").isin(F.col("low"), F.col("high")) & near(F.col("profile"), F.col("q")), F.col("high"))
+    hubs = places.join(ends, "bucket").select("id", F.explode(F.array(to_low, to_high)).alias("hub")).where("hub IS NOT NULL")
+    tried = stored(hubs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -53,10 +48,11 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     links = confirmed(tried)
     groups = connected_components(links, "a", "b")
 
-    grouped = stored(members.join(groups, members["id"] == groups["vertex"], "left")
-                           .select("bucket", "id", "profile", F.coalesce("component", "id").alias("group")))
+    large = places.join(ends.where("n > 3").select("bucket"), "bucket")
+    grouped = stored(large.join(groups, large["id"] == groups["vertex"], "left")
+                     .select("bucket", "id", "profile", F.coalesce("component", "id").alias("group")))
     torn = stored(grouped.groupBy("bucket").agg(F.min("group").alias("main"), F.max("group").alias("last"))
-                        .where(F.col("main") < F.col("last")).select("bucket", "main"))
+                  .where(F.col("main") < F.col("last")).select("bucket", "main"))
     torn = stored(grouped.join(torn, "bucket"))
     outside = torn.where(F.col("group") != F.col("main")).select("bucket", F.col("id").alias("x"),
                                                                 F.col("profile").alias("p"), F.col("group").alias("of"))
