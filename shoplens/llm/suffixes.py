@@ -12,6 +12,10 @@ The suffixes left under a hash are sorted deep-shallow.  A first sort looks at 1
 agree so far are put into blind tries: each is compared with the first of its group, and branches off
 by the depth and the value of its first difference.  Those without one repeat that first suffix.
 
+A passage that very many documents hold, each with other text around it, leaves as many different segments
+under one hash.  Such a hash is not sorted in one place: its windows are dealt out by a digest of all their
+bytes, and of equal windows only the first of each batch is sent.
+
 NULL is read as an empty text.  Texts shorter than ``length``, and rows without an id, lose nothing.
 Ids are expected to be unique; rows that repeat one share their removals.
 """
@@ -26,6 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from shoplens.llm.tables import sent_if_small
 from shoplens.llm.words import utf8
@@ -38,6 +43,10 @@ _PLACE_BITS = np.uint64(20)
 #: together with others up to this many bytes.
 _PIECE = 1 << 19
 _BATCH_BYTES = 1 << 22
+#: A hash with more different segments than this is dealt out window by window.
+MAX_SEGMENTS = 1000
+#: Windows that are held at once to find equal ones before they are sent.
+_HELD_WINDOWS = 1 << 18
 
 
 def _digits(data: np.ndarray) -> np.ndarray:
@@ -127,7 +136,24 @@ def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"id": ids[at], "start": starts[at], "end": starts[last[:len(at)]] + length})
 
 
-def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
+def _later(windows: list[tuple[bytes, int, int]], firsts: dict[bytes, tuple[int, int]]) -> list[tuple[int, int]]:
+    """The (id, start) of the (digest, id, start) that repeat an earlier one; ``firsts`` keeps the others."""
+    repeated = []
+    for digest, *place in windows:
+        place = tuple(place)
+        first = firsts.setdefault(digest, place)
+        if first != place:
+            firsts[digest] = min(first, place)
+            repeated.append(max(first, place))
+    return repeated
+
+
+def _ranges(places: list[tuple[int, int]], length: int) -> pa.RecordBatch:
+    ids, starts = np.array(sorted(places), np.int64).reshape(-1, 2).T
+    return _runs(ids, starts, length)
+
+
+def repeated_ranges(docs: DataFrame, key: str, text: str, length: int, max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """(id, start, end) of byte ranges to remove; ranges may overlap."""
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), utf8(text).alias("text"))
 
@@ -150,43 +176,78 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int) -> DataFr
               .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
               .select("id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")))
 
-    several = kinds.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    open_ = kinds.join(several, "hash").select("hash", "first.*")
-    wanted = stored(open_.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "hash")).alias("segments")))
+    several = (kinds.groupBy("hash").count().where(F.col("count") > 1)
+               .select("hash", (F.col("count") > max_segments).alias("dealt")))
+    open_ = kinds.join(several, "hash").select("hash", "dealt", "first.*")
+    wanted = stored(open_.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "hash", "dealt")).alias("segments")))
 
+    # Rows are segments (no end), single windows (their digest as bytes), or ranges known to repeat (no bytes).
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts: dict[bytes, tuple[int, int]] = {}
+
+        def sent() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "hash": pa.array([int.from_bytes(digest[:8], "little", signed=True) for digest in firsts], pa.int64()),
+                "id": pa.array([place[0] for place in firsts.values()], pa.int64()),
+                "start": pa.array([place[1] for place in firsts.values()], pa.int64()),
+                "end": pa.array([place[1] + length for place in firsts.values()], pa.int64()),
+                "bytes": pa.array(list(firsts), pa.binary())})
+
         for batch in batches:
             for owner, value, asked in zip(*(batch.column(n) for n in range(3))):
                 owner, value, asked = owner.as_py(), value.as_py(), asked.as_py()
+                whole = [s for s in asked if not s["dealt"]]
                 yield pa.RecordBatch.from_pydict({
-                    "hash": [s["hash"] for s in asked], "id": [owner] * len(asked), "start": [s["start"] for s in asked],
-                    "bytes": [value[s["start"]:s["start"] + s["windows"] - 1 + length] for s in asked]})
+                    "hash": pa.array([s["hash"] for s in whole], pa.int64()),
+                    "id": pa.array([owner] * len(whole), pa.int64()),
+                    "start": pa.array([s["start"] for s in whole], pa.int64()),
+                    "end": pa.nulls(len(whole), pa.int64()),
+                    "bytes": pa.array([value[s["start"]:s["start"] + s["windows"] - 1 + length] for s in whole], pa.binary())})
+                known = _later([(xxh3_128_digest(value[at:at + length]), owner, at) for s in asked if s["dealt"]
+                                for at in range(s["start"], s["start"] + s["windows"])], firsts)
+                if known:
+                    ranges = _ranges(known, length)
+                    yield pa.RecordBatch.from_pydict({"hash": ranges["id"], "id": ranges["id"], "start": ranges["start"],
+                                                      "end": ranges["end"], "bytes": pa.nulls(len(ranges), pa.binary())})
+                if len(firsts) >= _HELD_WINDOWS:
+                    yield sent()
+                    firsts.clear()
+        if firsts:
+            yield sent()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(rows: list[tuple]) -> pa.RecordBatch:
-            rows.sort(key=lambda r: r[1:3])
-            sizes = np.array([len(r[3]) for r in rows])
+        def done(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            known = [r[1:4] for r in rows if r[4] is None]
+            if known:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*known)], ["id", "start", "end"])
+            repeated = _later([(r[4], r[1], r[2]) for r in rows if r[3] is not None and r[4] is not None], {})
+            if repeated:
+                yield _ranges(repeated, length)
+            rows = sorted((r for r in rows if r[3] is None), key=lambda r: r[1:3])
+            if not rows:
+                return
+            sizes = np.array([len(r[4]) for r in rows])
             counts = sizes - length + 1
             begins = np.cumsum(sizes) - sizes
             inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            hits = repeated_suffixes(np.frombuffer(b"".join(r[3] for r in rows), np.uint8),
+            hits = repeated_suffixes(np.frombuffer(b"".join(r[4] for r in rows), np.uint8),
                                      np.repeat(begins, counts) + inner, length)
             ids = np.repeat(np.array([r[1] for r in rows], np.int64), counts)[hits]
-            return _runs(ids, (np.repeat(np.array([r[2] for r in rows], np.int64), counts) + inner)[hits], length)
+            yield _runs(ids, (np.repeat(np.array([r[2] for r in rows], np.int64), counts) + inner)[hits], length)
 
         held, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if size >= _BATCH_BYTES and row[0] != held[-1][0]:
-                    yield done(held)
+                    yield from done(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4] or b"") + 16
         if held:
-            yield done(held)
+            yield from done(held)
 
-    strings = texts.join(sent_if_small(wanted, 3 * F.size("segments")), "id").select("id", "text", "segments").mapInArrow(
-        cut, "hash long, id long, start long, bytes binary")
+    strings = texts.join(sent_if_small(wanted, 4 * F.size("segments")), "id").select("id", "text", "segments").mapInArrow(
+        cut, "hash long, id long, start long, end long, bytes binary")
     matches = strings.repartition("hash").sortWithinPartitions("hash").mapInArrow(compare, "id long, start long, end long")
     return copies.unionByName(matches)
 
