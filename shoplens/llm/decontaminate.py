@@ -30,12 +30,12 @@ RESULT = "n_words long, n_hit long, spans array<int>, items array<string>"
 class WindowSet:
     """Windows of benchmark words by length, with the items they come from."""
 
-    def __init__(self, items: list[tuple[str, bytes]], width: int, short_items: bool):
+    def __init__(self, items: list[tuple[str, bytes]], width: int, least_words: int):
         self.numbers: dict[bytes, int] = {}
         windows: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items:
             found = words(text)
-            if not found or len(found) < width and not short_items:
+            if len(found) < max(least_words, 1):
                 continue
             ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in found], np.int32)
             size = min(width, len(ids))
@@ -83,13 +83,13 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                        item_text: str = "text", width: int = 10, short_items: bool = True,
+                        item_text: str = "text", width: int = 10, least_words: int = 1,
                         output: str = "benchmark", max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct column ``output`` (see ``RESULT``); an existing column of that name is replaced.
 
     ``n_hit`` counts the words inside any window of the benchmark, ``spans`` has the merged word
-    spans as start, end, start, end..., and ``items`` the sorted ids of the items found.  Without
-    ``short_items``, items of fewer than ``width`` words are passed over.
+    spans as start, end, start, end..., and ``items`` the sorted ids of the items found.  Items of
+    fewer than ``least_words`` words are passed over.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), utf8(item_text).alias("text"))
@@ -100,7 +100,7 @@ def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
     out = docs
     for number in range(blocks):
         rows = [(r["id"] or "", bytes(r["text"])) for r in items.where(block == number).collect()]
-        scanned = _scanner(context.broadcast(WindowSet(rows, width, short_items)))
+        scanned = _scanner(context.broadcast(WindowSet(rows, width, least_words)))
         before = found if number == 0 else F.col(output)
         out = out.withColumn(output, scanned(utf8(text), before["spans"], before["items"]))
     return out
