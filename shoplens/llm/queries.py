@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (curriculum, decontaminate, licenses, line_dedup, main_text, minhash, suffixes, toxicity,
-                          vectors)
+from shoplens.llm import (curriculum, decontaminate, filter_audit, licenses, line_dedup, main_text, minhash, search,
+                          suffixes, toxicity, vectors)
 from shoplens.llm import personal_data as personal_data_spans
 from shoplens.llm.tables import read
 
@@ -91,3 +91,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     return suffixes.remove_repeats(docs).select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans",
                                                 F.col("kept.sha256").alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, filter order and step: what five text filters remove, keep and lose."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    filters = filter_audit.text_filters("text")
+    sets = filter_audit.failed_sets(docs, read(spark, root, "labels"), filters)
+    return filter_audit.audit_orders(sets, "".join(filters) + "E")
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that share most with it."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return search.rank_documents(docs, read(spark, root, "benchmark"))
