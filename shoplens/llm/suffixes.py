@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,9 @@ from shoplens.session import stored
 
 _GRAM = 20
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
+#: An odd number and its inverse modulo 2^64.
+_BASE = 0x2545F4914F6CDD1D
+_UNBASE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = np.uint64(20)
 #: Texts are filed in pieces of this many bytes, overlapping by one window; segments of a hash are sorted
 #: together with others up to this many bytes.
@@ -65,6 +69,14 @@ def _windowed_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:count], forward[width - 1:width - 1 + count])
 
 
+@lru_cache(2)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2^64."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
 def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, content, start, windows) of the segments of ``text``; ``content`` is a digest of the bytes."""
     found = []
@@ -83,9 +95,10 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
         ends = np.append(starts[1:], len(lowest))
         place = (lowest[starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-        # The grams of a segment, in order, stand for its bytes; where it starts before its gram counts too.
-        totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams * (grams | np.uint64(1)), dtype=np.uint64)))
-        content = totals[ends - 1 + length - _GRAM + 1] - totals[starts]
+        # The grams of a segment stand for its bytes, each weighted by its place in it; where the lowest stands counts too.
+        weighted = grams * (grams | np.uint64(1)) * _powers(_BASE, _PIECE + length)[:size]
+        totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)))
+        content = (totals[ends - 1 + length - _GRAM + 1] - totals[starts]) * _powers(_UNBASE, _PIECE + length)[starts]
         content = (content ^ (place - starts).astype(np.uint64) * _MIX[0]) * _MIX[1] ^ (ends - starts).astype(np.uint64)
         found.append((grams[place], content, starts + offset, ends - starts))
     if not found:
