@@ -6,7 +6,9 @@ failed or repeated run leaves the previous version intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +29,19 @@ def upsert_add(target: DataFrame, delta: DataFrame, keys: list[str], value: str)
     total = (F.when(F.col("_has_stored"), F.col("_stored") + F.coalesce(F.col("_delta"), F.lit(0)))
              .otherwise(F.col("_delta")))
     return joined.select(*keys, total.cast("bigint").alias(value))
+
+
+def merge_tracked(target: DataFrame, delta: DataFrame, keys: list[str],
+                  combine: Callable[[Column, Column], Column] = lambda old, new: new) -> DataFrame:
+    """``target`` merged with ``delta`` by key, with flags ``_added`` (new key) and ``_changed`` (other values).
+
+    ``combine`` gives the values (a struct) of a key in both; by default those of ``delta``.  Keys are
+    never NULL and unique on each side.
+    """
+    values = [c for c in target.columns if c not in keys]
+    old, new = F.col("_old"), F.col("_new")
+    joined = (target.select(*keys, F.struct(*values).alias("_old"))
+              .join(delta.select(*keys, F.struct(*values).alias("_new")), keys, "full_outer"))
+    merged = joined.withColumn("_now", F.when(old.isNull(), new).when(new.isNull(), old).otherwise(combine(old, new)))
+    return merged.select(*[F.col(c) if c in keys else F.col(f"_now.{c}").alias(c) for c in target.columns],
+                         old.isNull().alias("_added"), (old.isNotNull() & ~old.eqNullSafe(F.col("_now"))).alias("_changed"))
