@@ -14,10 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shoplens.plans import backfill, crawl, fields, ingest, marts, reports, similarity, topics
+from shoplens.plans import (backfill, crawl, daily, fields, ingest, marts, page_files, reports, similarity, topics,
+                            warehouse_care)
 from shoplens.streaming import queries as streams
 
-MODULES = [marts, reports, fields, ingest, backfill, crawl, similarity, topics, streams]
+MODULES = [marts, reports, fields, ingest, backfill, daily, page_files, crawl, warehouse_care, similarity, topics, streams]
 
 
 def jobs() -> dict:

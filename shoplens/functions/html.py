@@ -21,6 +21,27 @@ SCOPE_TAGS = frozenset("html body div section article nav header footer main tab
 _CLASS_SPLIT = re.compile(r"[ \t\n\f\r]+")
 
 
+#: Where each field is read on each kind of page.  A selector is an element name (``*`` is any) and class
+#: names that the element must all have.
+SELECTORS = {
+    "listing": {"link": "a.item"},
+    "product": {"rendered": "*.rendered", "name": "h3.title", "detail": "div.detail", "image": "img.hero",
+                "price": "span.price", "category": "a.crumb", "attributes": "ul.attrs", "attribute": "li.attr"},
+    "review": {"reviews": "div.review-wrap", "review": "div.review", "date": "p.date", "text": "div.text",
+               "photo": "li.photo", "none": "p.review-none"},
+}
+#: Blocks that only narrow down where the other fields are read.
+BLOCKS = ("attributes", "reviews")
+
+
+def parse_selector(selector: str) -> tuple[str | None, frozenset]:
+    """(element name in lower case, or None for any; class names) of a selector such as ``div.review``."""
+    tag, *classes = selector.split(".")
+    if not tag or not classes or "" in classes:
+        raise ValueError(f"a selector is an element name and class names, such as div.review: {selector!r}")
+    return None if tag == "*" else tag.lower(), frozenset(classes)
+
+
 class Element:
     __slots__ = ("tag", "attrs", "classes", "children")
 
@@ -31,8 +52,8 @@ class Element:
         self.classes = frozenset(t for t in _CLASS_SPLIT.split(cls) if t)
         self.children: list = []
 
-    def matches(self, tag: str | None, cls: str | None) -> bool:
-        return (tag is None or self.tag == tag) and (cls is None or cls in self.classes)
+    def matches(self, tag: str | None, classes: frozenset) -> bool:
+        return (tag is None or self.tag == tag) and classes <= self.classes
 
     def iter(self):
         """Descendant elements in document order."""
@@ -42,14 +63,14 @@ class Element:
             yield node
             stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
 
-    def find(self, tag: str | None = None, cls: str | None = None):
+    def find(self, tag: str | None = None, classes: frozenset = frozenset()):
         for node in self.iter():
-            if node.matches(tag, cls):
+            if node.matches(tag, classes):
                 return node
         return None
 
-    def find_all(self, tag: str | None = None, cls: str | None = None) -> list:
-        return [node for node in self.iter() if node.matches(tag, cls)]
+    def find_all(self, tag: str | None = None, classes: frozenset = frozenset()) -> list:
+        return [node for node in self.iter() if node.matches(tag, classes)]
 
     def strings(self) -> list[str]:
         """Text nodes below this element, in document order, unchanged."""
@@ -130,15 +151,23 @@ def _strip(s: str | None) -> str | None:
     return None if s is None else s.strip()
 
 
-def attribute_map(detail: Element | None) -> dict | None:
-    """Label -> values of the first ``ul.attrs`` in the detail block; the last repeat of a label wins."""
+def parse_selectors(selectors: dict[str, str]) -> dict[str, tuple]:
+    """The selectors of one kind of page, ready for its fields function."""
+    return {field: parse_selector(selector) for field, selector in selectors.items()}
+
+
+_PRODUCT, _REVIEW, _LISTING = (parse_selectors(SELECTORS[kind]) for kind in ("product", "review", "listing"))
+
+
+def attribute_map(detail: Element | None, at: dict = _PRODUCT) -> dict | None:
+    """Label -> values of the first attribute list in the detail block; the last repeat of a label wins."""
     if detail is None:
         return None
-    ul = detail.find("ul", "attrs")
+    ul = detail.find(*at["attributes"])
     if ul is None:
         return None
     out: dict[str, list[str]] = {}
-    for li in ul.find_all("li", "attr"):
+    for li in ul.find_all(*at["attribute"]):
         pieces = [p.strip() for p in li.strings()]
         pieces = [p for p in pieces if p]
         if pieces:
@@ -147,37 +176,37 @@ def attribute_map(detail: Element | None) -> dict | None:
     return out
 
 
-def product_fields(html: str | None) -> dict:
+def product_fields(html: str | None, at: dict = _PRODUCT) -> dict:
     """Raw fields of one product page, before any typing."""
     doc = parse(html)
-    title = doc.find("h3", "title")
-    detail = doc.find("div", "detail")
-    hero = detail.find("img", "hero") if detail is not None else None
-    prices = detail.find_all("span", "price") if detail is not None else []
+    title = doc.find(*at["name"])
+    detail = doc.find(*at["detail"])
+    hero = detail.find(*at["image"]) if detail is not None else None
+    prices = detail.find_all(*at["price"]) if detail is not None else []
     return {
-        "rendered": doc.find(None, "rendered") is not None,
+        "rendered": doc.find(*at["rendered"]) is not None,
         "name": _strip(title.text()) if title is not None else None,
         "main_thumbnail_url": hero.attrs.get("src") if hero is not None else None,
         "regular_price_text": _strip(prices[0].text()) if len(prices) > 0 else None,
         "sale_price_text": _strip(prices[1].text()) if len(prices) > 1 else None,
-        "categories": [_strip(a.text()) for a in doc.find_all("a", "crumb")],
-        "attributes": attribute_map(detail),
+        "categories": [_strip(a.text()) for a in doc.find_all(*at["category"])],
+        "attributes": attribute_map(detail, at),
     }
 
 
-def review_page_fields(html: str | None) -> dict:
+def review_page_fields(html: str | None, at: dict = _REVIEW) -> dict:
     """Head date text, the no-reviews marker and the reviews of one review listing page."""
     doc = parse(html)
-    head = doc.find("p", "date")
-    empty = doc.find("p", "review-none") is not None
+    head = doc.find(*at["date"])
+    empty = doc.find(*at["none"]) is not None
     reviews = []
-    wrap = doc.find("div", "review-wrap")
+    wrap = doc.find(*at["reviews"])
     if wrap is not None and not empty:
-        for item in wrap.find_all("div", "review"):
-            date = item.find("p", "date")
-            body = item.find("div", "text")
-            photo_li = item.find("li", "photo")
-            img = photo_li.find("img") if photo_li is not None else None
+        for item in wrap.find_all(*at["review"]):
+            date = item.find(*at["date"])
+            body = item.find(*at["text"])
+            photo = item.find(*at["photo"])
+            img = photo.find("img") if photo is not None else None
             reviews.append({
                 "date_text": _strip(date.text()) if date is not None else None,
                 "has_text": body is not None,
@@ -191,7 +220,29 @@ def review_page_fields(html: str | None) -> dict:
     }
 
 
-def listing_fields(html: str | None) -> dict:
-    """``href`` of every ``a.item`` that has one, in document order, repeats kept."""
+def listing_fields(html: str | None, at: dict = _LISTING) -> dict:
+    """``href`` of every product link that has one, in document order, repeats kept."""
     doc = parse(html)
-    return {"hrefs": [a.attrs["href"] or "" for a in doc.find_all("a", "item") if "href" in a.attrs]}
+    return {"hrefs": [a.attrs["href"] or "" for a in doc.find_all(*at["link"]) if "href" in a.attrs]}
+
+
+class _TagCounter(HTMLParser):
+    """Counts start tags by selector, without building a tree."""
+
+    def __init__(self, selectors: list[tuple]):
+        super().__init__(convert_charrefs=True)
+        self.selectors, self.counts = selectors, [0] * len(selectors)
+
+    def handle_starttag(self, tag, attrs):
+        node = Element(tag, dict(attrs))
+        if node.classes:
+            for n, selector in enumerate(self.selectors):
+                self.counts[n] += node.matches(*selector)
+
+
+def count_matches(html: str | None, selectors: list[tuple]) -> dict:
+    """How many elements of the page each selector matches, wherever they stand."""
+    counter = _TagCounter(selectors)
+    counter.feed(html or "")
+    counter.close()
+    return {"matches": counter.counts}

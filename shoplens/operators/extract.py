@@ -7,6 +7,8 @@ it (prices, counts, dates, text) is done with built-in Spark expressions.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +48,17 @@ LINK_FIELDS = T.StructType([
     T.StructField("hrefs", T.ArrayType(T.StringType())),
 ])
 
+MATCH_FIELDS = T.StructType([
+    T.StructField("matches", T.ArrayType(T.IntegerType())),
+])
+
 
 def _arrow_type(dt: T.DataType):
     import pyarrow as pa
     if isinstance(dt, T.StringType):
         return pa.string()
+    if isinstance(dt, T.IntegerType):
+        return pa.int32()
     if isinstance(dt, T.BooleanType):
         return pa.bool_()
     if isinstance(dt, T.ArrayType):
@@ -86,15 +94,29 @@ def _parse_pass(pages: DataFrame, parse, fields: T.StructType, html_col: str = "
     return pages.mapInArrow(run, out_schema)
 
 
-def extract_products(pages: DataFrame) -> DataFrame:
+def _with_selectors(fields, kind: str, selectors: dict[str, str] | None):
+    """The fields function ``fields``, reading from ``selectors`` where they differ from the usual ones."""
+    return partial(fields, at=html_fields.parse_selectors(html_fields.SELECTORS[kind] | (selectors or {})))
+
+
+def extract_products(pages: DataFrame, selectors: dict[str, str] | None = None) -> DataFrame:
     """Product pages -> one row per page with rendered flag, name, image, price texts,
-    breadcrumbs and attribute map; repeats and unrendered pages are kept."""
-    return _parse_pass(pages, html_fields.product_fields, PRODUCT_FIELDS)
+    breadcrumbs and attribute map; repeats and unrendered pages are kept.
+
+    ``selectors`` names other places for some fields, as in ``{"name": "h1.product-name"}``.
+    """
+    return _parse_pass(pages, _with_selectors(html_fields.product_fields, "product", selectors), PRODUCT_FIELDS)
 
 
-def parse_review_pages(pages: DataFrame) -> DataFrame:
+def parse_review_pages(pages: DataFrame, selectors: dict[str, str] | None = None) -> DataFrame:
     """Review pages -> one row per page with head date text, no-reviews marker and review items."""
-    return _parse_pass(pages, html_fields.review_page_fields, REVIEW_PAGE_FIELDS)
+    return _parse_pass(pages, _with_selectors(html_fields.review_page_fields, "review", selectors), REVIEW_PAGE_FIELDS)
+
+
+def count_selector_matches(pages: DataFrame, selectors: list[str]) -> DataFrame:
+    """Pages -> one row per page with ``matches``: the elements that each of ``selectors`` matches."""
+    parsed = [html_fields.parse_selector(s) for s in selectors]
+    return _parse_pass(pages, partial(html_fields.count_matches, selectors=parsed), MATCH_FIELDS)
 
 
 def explode_reviews(parsed_pages: DataFrame, keep: list[str]) -> DataFrame:
@@ -108,9 +130,9 @@ def explode_reviews(parsed_pages: DataFrame, keep: list[str]) -> DataFrame:
                     resolve_photo_url(item["photo_src"]).alias("photo_url")))
 
 
-def extract_links(listing_pages: DataFrame) -> DataFrame:
+def extract_links(listing_pages: DataFrame, selectors: dict[str, str] | None = None) -> DataFrame:
     """Listing pages -> one row per product link in page order, with the product id it names."""
-    parsed = _parse_pass(listing_pages, html_fields.listing_fields, LINK_FIELDS)
+    parsed = _parse_pass(listing_pages, _with_selectors(html_fields.listing_fields, "listing", selectors), LINK_FIELDS)
     keep = [c for c in listing_pages.columns if c not in ("html", "fetched_at")]
     return (parsed
             .select(*keep, F.posexplode("hrefs").alias("position", "href"))

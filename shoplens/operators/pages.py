@@ -52,9 +52,9 @@ def typed_product_fields(parsed: DataFrame) -> DataFrame:
         "bad_rating", P.has_label(a, P.LABEL_REVIEWS) & F.col("star_rating").isNull())
 
 
-def parsed_product_pages(product_pages: DataFrame) -> DataFrame:
+def parsed_product_pages(product_pages: DataFrame, selectors: dict[str, str] | None = None) -> DataFrame:
     """Every product page row parsed and typed; html replaced by its length and digest."""
-    return typed_product_fields(extract_products(with_html_digest(product_pages)))
+    return typed_product_fields(extract_products(with_html_digest(product_pages), selectors))
 
 
 def mark_counting_product_pages(parsed: DataFrame) -> DataFrame:

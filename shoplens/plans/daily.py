@@ -151,8 +151,7 @@ def run_day(shop: ShopTables, listing_pages: DataFrame, product_pages: DataFrame
 
         # Reviews of known products, each text once.
         products = shop.read("products", [new_products])
-        known = products.select("goods_id", F.lit(None).cast("date").alias("since"))
-        accepted, orphans = split_orphans(explode_reviews(kept, REVIEW_PAGE_KEY), known)
+        accepted, orphans = split_orphans(explode_reviews(kept, REVIEW_PAGE_KEY), products)
         refused.append(pool.submit(run.refuse, "review_rejects", orphans))
         texts = TextIndex(spark, f"{shop.out}/review_texts")
         if not shop.runs:

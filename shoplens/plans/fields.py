@@ -7,14 +7,18 @@ checking each rule on real pages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import prices as P
 from shoplens.functions.dates import load_time, resolve_head_date
 from shoplens.functions.keys import product_path_keys, review_id, review_path_keys, snapshot_id
-from shoplens.operators.extract import explode_reviews, extract_links, extract_products, parse_review_pages
-from shoplens.operators.pages import typed_product_fields
+from shoplens.functions.html import BLOCKS, SELECTORS
+from shoplens.operators.extract import (count_selector_matches, explode_reviews, extract_links, extract_products,
+                                        parse_review_pages)
+from shoplens.operators.pages import typed_product_fields, with_html_digest
 from shoplens.schemas import REVIEW_TYPES
 from shoplens.sources.tables import Tables
 
@@ -240,8 +244,33 @@ def crawl_coverage(listing_pages: DataFrame, product_pages: DataFrame, review_pa
     return out.select("crawl_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+def selector_match_rates(pages: dict[str, DataFrame], profile: dict[str, dict[str, str]] = SELECTORS) -> DataFrame:
+    """Per crawl day, kind of page and selector: distinct pages, those with a match, and elements matched.
+
+    ``pages`` and ``profile`` are by kind; the profile is one that extraction takes, field by field.  A selector whose share
+    of matched pages drops from one day to the next points to a change of the shop's markup.
+    """
+    def rates(kind: str, rows: DataFrame) -> DataFrame:
+        selectors = list(dict.fromkeys(s for field, s in profile[kind].items() if field not in BLOCKS))
+        counted = count_selector_matches(with_html_digest(rows), selectors)
+        # Repeated rows count once; their html is compared by digest.
+        distinct = counted.dropDuplicates([c for c in counted.columns if c != "matches"])
+        named = F.arrays_zip(F.array(*map(F.lit, selectors)).alias("selector"), F.col("matches").alias("n"))
+        return (distinct.select("crawl_date", F.inline(named).alias("selector", "n")).groupBy("crawl_date", "selector")
+                .agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("n") > 0).alias("matched_pages"),
+                     F.sum("n").alias("elements"))
+                .select("crawl_date", F.lit(kind).alias("kind"), "selector", "pages", "matched_pages", "elements"))
+
+    return reduce(DataFrame.unionByName, [rates(kind, rows) for kind, rows in pages.items()])
+
+
 # ---- runners -------------------------------------------------------------------
 
+def run_selector_match_rates(spark, root):
+    t = Tables(spark, root)
+    return selector_match_rates({"listing": t.listing_pages, "product": t.product_pages, "review": t.review_pages})
+
+
 def run_extract_products(spark, root):
     return extract_product_fields(Tables(spark, root).product_pages)
 

@@ -17,6 +17,8 @@ from shoplens.functions.prices import price_band
 from shoplens.functions.text import unicode_strip
 from shoplens.operators.dedupe import latest_per_key, top_k_per_group
 from shoplens.operators.quality import enforce_foreign_key
+from shoplens.operators.words import count_per_product
+from shoplens.session import fresh_dir, stored
 from shoplens.sources.tables import Tables
 
 SNAPSHOT_VALUES = ["sale_price", "views_in_recent_month", "sales_in_recent_year", "likes", "star_rating", "reviews"]
@@ -333,6 +335,97 @@ def sales_from_engagement_model(spark: SparkSession, state: DataFrame) -> DataFr
     return spark.createDataFrame([(t, float(b), r2, count) for t, b in zip(MODEL_TERMS, beta)], schema)
 
 
+def sales_by_price_spell(snapshots: DataFrame) -> DataFrame:
+    """Each run of a product's consecutive observations at one sale price, and how fast it sold meanwhile.
+
+    ``sales_gain`` is the change of trailing-year sales between the first and last observation where they are
+    known, ``per_day`` the same per day.  A price that comes back starts a new run.
+    """
+    by_time = Window.partitionBy("goods_id").orderBy("created_at")
+    days = dedupe_snapshots(snapshots.where(F.col("goods_id").isNotNull()))
+    starts = ~F.col("sale_price").eqNullSafe(F.lag("sale_price").over(by_time)) | (F.row_number().over(by_time) == 1)
+    runs = (days.select("goods_id", "created_at", "sale_price", "sales_in_recent_year", starts.cast("int").alias("starts"))
+            .withColumn("run", F.sum("starts").over(by_time)))
+    known = F.when(F.col("sales_in_recent_year").isNotNull(), F.struct("created_at", "sales_in_recent_year"))
+    spells = runs.groupBy("goods_id", "run", "sale_price").agg(
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("last_at"), F.count(F.lit(1)).alias("observations"),
+        F.min(known).alias("first"), F.max(known).alias("last"))
+    gain = F.when(F.col("last.created_at") > F.col("first.created_at"),
+                  F.col("last.sales_in_recent_year") - F.col("first.sales_in_recent_year"))
+    length = F.datediff(F.to_date("last.created_at"), F.to_date("first.created_at"))
+    return spells.select("goods_id", "started_at", "last_at", "sale_price", "observations", gain.alias("sales_gain"),
+                         F.when(gain.isNotNull(), gain / length).cast("double").alias("per_day"))
+
+
+def word_rating_gap(reviews: DataFrame, products: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per review word: the mean star rating of the products whose reviews use it, and of all other rated products.
+
+    A product counts once per word, however often its reviews use it.
+    """
+    rated = (latest_product_state(products, snapshots).where(F.col("star_rating").isNotNull())
+             .select("goods_id", F.col("star_rating").cast("decimal(20,1)").alias("rating")))
+    total = rated.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum")).first()
+    used = count_per_product(reviews, drop_empty=True).join(rated, "goods_id")
+    words = used.groupBy("word").agg(F.count(F.lit(1)).alias("products"), F.sum("rating").alias("sum"))
+    others = F.lit(total["n"]) - F.col("products")
+    return words.select("word", "products", (F.col("sum").cast("double") / F.col("products")).alias("avg_rating"),
+                        F.when(others > 0, (F.lit(total["sum"]) - F.col("sum")).cast("double") / others).alias("other_rating"))
+
+
+def category_price_index(products: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Monthly sale-price index per category, 100 in its first month, that compares each product with itself.
+
+    ``change`` is the geometric mean of the price ratios of the products also seen in the category's previous
+    month with observations, so products that come or go don't move the index.
+    """
+    month = F.trunc("created_at", "month").cast("date").alias("month")
+    prices = (dedupe_snapshots(snapshots.where(F.col("goods_id").isNotNull())).where("sale_price > 0")
+              .groupBy("goods_id", month).agg(F.avg(F.log("sale_price")).alias("price"))
+              .join(products.select("goods_id", "category"), "goods_id"))
+    months = prices.select("category", "month").distinct()
+    before = F.lag("month").over(Window.partitionBy("category").orderBy("month"))
+    months = months.select(F.col("category").alias("_category"), F.col("month").alias("_month"), before.alias("_before"))
+    by_month = Window.partitionBy("goods_id").orderBy("month")
+    matched = F.lag("month").over(by_month).alias("last_month"), F.lag("price").over(by_month).alias("last_price")
+    rows = prices.select("*", *matched).join(
+        months, F.col("category").eqNullSafe(F.col("_category")) & (F.col("month") == F.col("_month")))
+    ratio = F.when(F.col("last_month") == F.col("_before"), F.col("price") - F.col("last_price"))
+    steps = rows.groupBy("category", "month").agg(F.count(F.lit(1)).alias("products"), F.count(ratio).alias("matched"),
+                                                  F.avg(ratio).alias("step"))
+    so_far = F.sum(F.coalesce("step", F.lit(0.0))).over(Window.partitionBy("category").orderBy("month"))
+    return steps.select("category", "month", "products", "matched", F.exp("step").alias("change"),
+                        (100 * F.exp(so_far)).alias("price_index"))
+
+
+def stem_review_words(reviews: DataFrame) -> DataFrame:
+    """The stem of every Korean review word: its beginning that other words share most firmly.
+
+    A beginning of n syllables has the cohesion (words starting with it / words starting with its first syllable)
+    to the power 1/(n-1), counted over all occurrences.  The highest one wins, the longest of equal ones.
+    """
+    found = F.explode(F.regexp_extract_all("content", F.lit("[\\uAC00-\\uD7A3]+"), F.lit(0)))
+    words = stored(reviews.select(found.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    length = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("n")
+    beginnings = words.select("word", "count", length).withColumn("start", F.expr("substring(word, 1, n)"))
+    often = stored(beginnings.groupBy("start").agg(F.sum("count").alias("f")))
+    first = often.where(F.length("start") == 1).select(F.col("start").alias("syllable"), F.col("f").alias("f1"))
+    scored = (beginnings.where("n > 1").join(often, "start").withColumn("syllable", F.substring("word", 1, 1))
+              .join(first, "syllable").select("word", "n", F.pow(F.col("f") / F.col("f1"), 1 / (F.col("n") - 1)).alias("cohesion")))
+    best = scored.groupBy("word").agg(F.max("cohesion").alias("most"), F.collect_list(F.struct("n", "cohesion")).alias("all"))
+    near = F.array_max(F.filter("all", lambda b: b["cohesion"] >= F.col("most") - 1e-9))
+    return (words.join(best.select("word", near.alias("stem")), "word", "left")
+            .select("word", "count", F.coalesce(F.expr("substring(word, 1, stem.n)"), "word").alias("stem"),
+                    F.col("stem.cohesion").alias("cohesion")))
+
+
+def stem_counts(reviews: DataFrame, stems: DataFrame) -> DataFrame:
+    """Occurrences of each stem per product, over the Korean words of its reviews."""
+    found = F.explode(F.regexp_extract_all("content", F.lit("[\\uAC00-\\uD7A3]+"), F.lit(0)))
+    counts = (reviews.where(F.col("goods_id").isNotNull()).select("goods_id", found.alias("word"))
+              .groupBy("goods_id", "word").agg(F.count(F.lit(1)).alias("count")))
+    return counts.join(stems.select("word", "stem"), "word").groupBy("goods_id", "stem").agg(F.sum("count").alias("count"))
+
+
 # ---- runners over a table root -------------------------------------------------
 
 def _state(t: Tables) -> DataFrame:
@@ -431,3 +524,24 @@ def run_sampled_review_audit(spark, root):
 def run_sales_from_engagement_model(spark, root):
     return sales_from_engagement_model(spark, _state(Tables(spark, root)))
 
+
+def run_sales_by_price_spell(spark, root):
+    return sales_by_price_spell(Tables(spark, root).snapshots)
+
+
+def run_word_rating_gap(spark, root):
+    t = Tables(spark, root)
+    return word_rating_gap(t.reviews, t.products, t.snapshots)
+
+
+def run_category_price_index(spark, root):
+    t = Tables(spark, root)
+    return category_price_index(t.products, t.snapshots)
+
+
+def run_stem_review_words(spark, root):
+    """Find the stems, write the word counts per product and stem, and return the stems."""
+    reviews = Tables(spark, root).reviews
+    stems = stored(stem_review_words(reviews))
+    stem_counts(reviews, stems).write.parquet(fresh_dir(spark, "stem_counts"))
+    return stems

@@ -192,7 +192,7 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
     earliest day the batch can change.
 
     Days before it keep their recorded results; later days are recomputed against them, so a
-    page of an earlier day arriving late, or a review whose product page came in a later batch,
+    page of an earlier day arriving late, or a review whose product's page came in a later batch,
     ends with the tables of one ordered backfill.  Products load before reviews in every batch.
     """
     def handle(batch: DataFrame, bid: int) -> None:
@@ -205,7 +205,10 @@ def start_ingest_pages(pages: DataFrame, base: Tables, out: str, **kw) -> Stream
         landed_reviews = sinks.read_log(spark, f"{out}/parsed_reviews").drop(sinks.BATCH)
         # A new fetch of a page can change which fetch counts on an earlier day of the same path.
         same_path = landed_products.join(product_rows.select("path"), "path", "left_semi")
-        first = (same_path.select("crawl_date").unionByName(batch.select("crawl_date"))
+        # Reviews of a product that this batch brings may have been refused on earlier days.
+        waiting = landed_reviews.join(product_rows.select("goods_id").join(base.products, "goods_id", "left_anti"), "goods_id",
+                                      "left_semi")
+        first = (same_path.select("crawl_date").unionByName(waiting.select("crawl_date")).unionByName(batch.select("crawl_date"))
                  .agg(F.min("crawl_date").alias("d")).first()["d"])
         if first is None:
             return
