@@ -48,7 +48,7 @@ REWRITTEN = {"review_cursors": REVIEW_CURSORS, "word_counts": WORD_COUNTS, "band
 STORED_AS = {"word_counts": "word_counts_prior", "band_sales": "band_sales_prior"}
 #: A table's added rows are rewritten as one folder once they lie in more than this many.
 MAX_FOLDERS = 30
-RUN = "crawl_date date, table_name string, added long, changed long, total long, folders array<string>"
+RUN = "crawl_date date, table_name string, added bigint, changed bigint, total bigint, folders array<string>"
 
 
 class ShopTables:
@@ -111,7 +111,9 @@ class _Run:
                 whole = self.shop.spark.read.schema(GROWING[row[1]]).parquet(*folders)
                 folders = [store.write_attempt(whole, f"{self.shop.out}/{row[1]}_joined", self.id)]
             records.append((*row, folders))
-        store.write_attempt(self.shop.spark.createDataFrame(records, RUN).coalesce(1), f"{self.shop.out}/runs", self.id)
+        rows = F.array(*[F.struct(*[F.array(*map(F.lit, v)) if isinstance(v, list) else F.lit(v) for v in row]) for row in records])
+        named = self.shop.spark.range(1).select(F.inline(rows)).toDF(*[column.split()[0] for column in RUN.split(", ")])
+        store.write_attempt(named, f"{self.shop.out}/runs", self.id)
 
 
 def pages_of_day(pages: DataFrame, day: _dt.date, keys=None) -> DataFrame:
@@ -120,32 +122,43 @@ def pages_of_day(pages: DataFrame, day: _dt.date, keys=None) -> DataFrame:
     return rows if keys is None else rows.where(keys(F.col("path"))["crawl_date"] == F.lit(day))
 
 
-def run_day(shop: ShopTables, listing_pages: DataFrame, product_pages: DataFrame, review_pages: DataFrame,
-            day: _dt.date) -> str:
-    """Run the daily job for ``day`` on the tables of ``shop``; returns the id of the run.
+class DayPages:
+    """The pages of one crawl date, parsed.  This doesn't depend on any table, so it can be done ahead."""
+
+    def __init__(self, tables: Tables, day: _dt.date):
+        self.day = day
+        self.product_pages = pages_of_day(tables.product_pages, day, product_path_keys)
+        self.review_pages = pages_of_day(tables.review_pages, day, review_path_keys)
+        linked = linked_products(pages_of_day(tables.listing_pages, day))
+        with ThreadPoolExecutor(1) as pool:
+            reviews = pool.submit(stored, counting_review_pages(parsed_review_pages(self.review_pages)))
+            # Products that a listing links to; only pages that rendered count.
+            marked = marked_product_pages(self.product_pages)
+            self.products = stored(marked.join(linked, ["crawl_date", "goods_id"], "left_semi"))
+            self.crawled = self.products.where("counting")
+            self.reviews = reviews.result().join(self.crawled, "goods_id", "left_semi")
+
+
+def run_day(shop: ShopTables, pages: DayPages) -> str:
+    """Run the daily job for the date of ``pages`` on the tables of ``shop``; returns the id of the run.
 
     Writes that don't wait for each other run at the same time.
     """
-    spark, run = shop.spark, _Run(shop, day)
-    product_pages = pages_of_day(product_pages, day, product_path_keys)
-    review_pages = pages_of_day(review_pages, day, review_path_keys)
+    spark, run = shop.spark, _Run(shop, pages.day)
     with ThreadPoolExecutor(4) as pool:
-        # The crawl: pages of products that a listing links to, and what is new in their review listings.
-        parsed = pool.submit(stored, counting_review_pages(parsed_review_pages(review_pages)))
-        linked = linked_products(pages_of_day(listing_pages, day))
-        marked = stored(marked_product_pages(product_pages).join(linked, ["crawl_date", "goods_id"], "left_semi"))
-        crawled = marked.where("counting")
-        ids = crawled.select("goods_id").distinct()
-        pages = parsed.result().join(ids, "goods_id", "left_semi")
-        cursors = ids.join(shop.read("review_cursors"), "goods_id", "left")
-        folded = stored(fold_cursors(pages, cursors))
-        kept = pages.join(folded.where(F.col("kind") == "page").select(*REVIEW_PAGE_KEY), REVIEW_PAGE_KEY, "left_semi")
-        archived = pool.submit(archive_pages, archive_index(crawled, kept), product_pages, review_pages, f"{shop.out}/archive")
+        classified, new = classify_marked(pages.products, shop.read("products"), shop.read("snapshots"), days=[pages.day])
+        classified = pool.submit(stored, classified)
+
+        # What is new in the review listings of crawled products.
+        cursors = pages.crawled.select("goods_id").distinct().join(shop.read("review_cursors"), "goods_id", "left")
+        folded = stored(fold_cursors(pages.reviews, cursors))
+        kept = pages.reviews.join(folded.where(F.col("kind") == "page").select(*REVIEW_PAGE_KEY), REVIEW_PAGE_KEY, "left_semi")
+        archived = pool.submit(archive_pages, archive_index(pages.crawled, kept), pages.product_pages, pages.review_pages,
+                               f"{shop.out}/archive")
 
         # Products, then their snapshots.
-        classified, new = classify_marked(marked, shop.read("products"), shop.read("snapshots"), days=[day])
         new_products = run.write("products", new.select(*PRODUCT_COLUMNS))
-        classified = stored(classified)
+        classified = classified.result()
         refused = [pool.submit(run.refuse, "product_page_rejects", reject_rows(classified))]
         new_snapshots = run.write("snapshots", snapshot_rows(classified))
 
@@ -188,8 +201,13 @@ def run_dates(spark: SparkSession, tables: Tables, out: str, dates: list[_dt.dat
     """
     if dates is None:
         dates = [row[0] for row in tables.listing_pages.select("crawl_date").distinct().collect()]
-    done = [run_day(ShopTables(spark, tables, out), tables.listing_pages, tables.product_pages, tables.review_pages, day)
-            for day in sorted(dates)]
+    done = []
+    with ThreadPoolExecutor(1) as ahead:
+        parsed = [ahead.submit(DayPages, tables, day) for day in sorted(dates)[:1]]
+        for n in range(1, len(dates) + 1):
+            pages = parsed.pop().result()
+            parsed += [ahead.submit(DayPages, tables, day) for day in sorted(dates)[n:n + 1]]
+            done.append(run_day(ShopTables(spark, tables, out), pages))
     return ShopTables(spark, tables, out).records(done).drop("folders")
 
 
