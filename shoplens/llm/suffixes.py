@@ -180,8 +180,9 @@ def repeated_ranges(docs: DataFrame, key: str, text: str, length: int, max_segme
                 yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "content": content.view(np.int64),
                                                   "id": ids, "start": starts, "windows": windows})
 
-    filed = stored(texts.mapInArrow(file, "hash long, content long, id long, start long, windows long"))
-    shared = stored(filed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    # Most hashes are unique.  Filing the texts a second time is cheaper than keeping all their segments.
+    filed = texts.mapInArrow(file, "hash long, content long, id long, start long, windows long")
+    shared = stored(filed.select("hash").groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     filed = stored(filed.join(sent_if_small(shared), "hash"))
     kinds = stored(filed.groupBy("hash", "content").agg(F.min(F.struct("id", "start", "windows")).alias("first"),
                                                         F.count("*").alias("n")))
