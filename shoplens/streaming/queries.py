@@ -24,6 +24,7 @@ from shoplens.schemas import PRICE_BAND_SALES, PRODUCT_PAGES, REVIEW_PAGES, SNAP
 from shoplens.session import checkpointed, fresh_dir
 from shoplens.sources.tables import Tables
 from shoplens.streaming import sinks
+from shoplens.streaming.listing_state import OUTPUT_SCHEMA, STATE_STORE, ListingPages
 
 DAILY_COUNTS = T.StructType([T.StructField("goods_id", T.LongType()), T.StructField("day", T.DateType()),
                              T.StructField("reviews", T.LongType())])
@@ -234,17 +235,13 @@ def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, o
     batch replaces the kept pages of the listings it touched whole and writes their cursors,
     so pages arriving out of order or across batches and restarts end with the batch result.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from shoplens.streaming.listing_state import OUTPUT_SCHEMA, STATE_SCHEMA, update_listing
-
     parsed = parsed_review_pages(review_pages).select(
         "goods_id", "review_type", "crawl_date", "page_num", "path", "fetched_at", "html_len", "html_md5",
         "head_date", "empty")
     starts = lookup_review_cursors(review_cursors)
     with_start = parsed.join(starts, ["goods_id", "review_type"], "left")
-    results = with_start.groupBy("goods_id", "review_type").applyInPandasWithState(
-        update_listing, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    results = with_start.groupBy("goods_id", "review_type").transformWithStateInPandas(
+        ListingPages(), OUTPUT_SCHEMA, "append", "none")
 
     def handle(batch: DataFrame, bid: int) -> None:
         batch = checkpointed(batch)
@@ -255,7 +252,14 @@ def start_new_review_pages(review_pages: DataFrame, review_cursors: DataFrame, o
         sinks.write_batch(batch.where(F.col("kind") == "cursor").select("goods_id", "review_type", "cursor"),
                           f"{out}/cursors", bid)
 
-    return _start(results, out, handle, mode="append", **kw)
+    # A query takes its state store from the session as it starts.
+    conf, setting = review_pages.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting, None)
+    conf.set(setting, STATE_STORE)
+    try:
+        return _start(results, out, handle, mode="append", **kw)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
 
 
 def read_new_review_pages(spark: SparkSession, out: str) -> DataFrame:

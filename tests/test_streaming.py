@@ -114,3 +114,40 @@ def test_new_review_pages_stream_equals_batch(spark, data_dir):
     assert rows(S.read_new_review_pages(spark, out)) == rows(select_new_review_pages(t.review_pages, t.review_cursors))
     cursors = rows(S.read_review_cursors(spark, out, t.review_cursors))
     assert cursors == rows(advance_review_cursors(t.review_pages, t.review_cursors))
+
+
+def test_a_batch_writes_only_the_pages_it_changes():
+    import datetime as dt
+
+    import pandas as pd
+
+    from shoplens.streaming.listing_state import ListingPages
+
+    class Value:
+        row = None
+        exists = lambda self: self.row is not None
+        get = lambda self: self.row
+
+        def update(self, row):
+            self.row = row
+
+    class Map(dict):
+        written = 0
+        containsKey, getValue, iterator = dict.__contains__, dict.__getitem__, lambda self: iter(self.items())
+
+        def updateValue(self, key, value):
+            self.written += 1
+            self[key] = value
+
+    class Handle:
+        getValueState = lambda self, name, schema: Value()
+        getMapState = lambda self, name, key, value: Map()
+
+    day, pages = dt.date(2024, 7, 1), ListingPages()
+    pages.init(Handle())
+    columns = ["crawl_date", "page_num", "path", "fetched_at", "html_len", "html_md5", "head_date", "empty", "start_cursor"]
+    batch = lambda *rows: list(pages.handleInputRows((1, "style"), iter([pd.DataFrame(rows, columns=columns)]), None))
+    one, two = (day, 1, "p1", "t1", 5, "a", day, False, None), (day, 2, "p2", "t1", 5, "a", None, True, None)
+    assert batch(one)[0]["cursor"].tolist() == [None, dt.date(1990, 1, 1)]
+    assert batch(one, two)[0]["cursor"].tolist() == [None, day] and pages.pages.written == 2
+    assert batch(one, two) == [] and pages.pages.written == 2
