@@ -8,7 +8,8 @@ when they score well themselves or are plain paragraphs.
 
 Page furniture (menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts,
 styles) is recognised by element name or by the words of its class, id and role, and is left out
-everywhere.  A page without text, an empty page and NULL give an empty string.
+everywhere.  Words such as ``search`` or ``share`` count only where the rest of the name fits, so that
+``search-form`` goes and ``search-methods`` stays.  A page without text, an empty page and NULL give an empty string.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-                    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+                    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
 _ATTR = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _PART = re.compile(r"[a-z0-9]+")
 
@@ -40,6 +41,17 @@ FURNITURE_WORDS = {
     "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "reply", "respond", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those that name parts of an article as well, as in ``related-work``.  They count only beside words for a part of a page.
+AMBIGUOUS_WORDS = {
+    "alert", "banner", "comment", "comments", "header", "login", "menu", "notice", "notices", "related", "replies", "reply",
+    "respond", "search", "share", "sharing", "social", "widget",
+}
+PART_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "container", "content", "form",
+    "global", "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "module", "news", "outer", "page",
+    "panel", "post", "posts", "primary", "reader", "right", "row", "secondary", "section", "site", "stories", "text", "thread",
+    "top", "user", "wrap", "wrapper",
+}
 WHOLE = {"article", "main"}
 #: Opening one of these ends an open paragraph, as browsers do.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form",
@@ -63,6 +75,13 @@ class Element:
         self.length = self.linked = 0
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether one class, id or role stands for page furniture."""
+    words = {word for word in _PART.findall(name) if not word.isdigit()}
+    found = words & FURNITURE_WORDS
+    return bool(found - AMBIGUOUS_WORDS) or bool(found) and words <= FURNITURE_WORDS | PART_WORDS
+
+
 def _is_furniture(name: str, attrs: str) -> bool:
     if name in FURNITURE:
         return True
@@ -75,7 +94,7 @@ def _is_furniture(name: str, attrs: str) -> bool:
         if key == "style":
             if "display:none" in value.replace(" ", ""):
                 return True
-        elif key in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(_PART.findall(value)):
+        elif key in ("class", "id", "role") and any(map(_names_furniture, value.split())):
             return True
     return False
 

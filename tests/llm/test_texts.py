@@ -44,6 +44,10 @@ def test_template_filters_lose_no_match():
 
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<html><body></body></html>", ""),
+    ("<article><h2 id=related-work>Work</h2><section id=search-methods><p>Methods</section><p class='lead share-price'>Price"
+     "<div class='share-buttons'>Share</div><ul id=related><li>More</ul><div class='comment-list'>Hi</div></article>",
+     "Work Methods Price"),
+    ("<article><p title=\"bad>One<p>Two</article>", "One Two"),
     ("<nav><a href=/>Home</a></nav><div class=ad>Buy, buy, buy now and save</div>"
      "<article><h1>Title</h1><p>One &amp; two<br>three <b>bold</b>.<p>Four</article><footer>End, of, it</footer>",
      "Title One & two three bold. Four"),
