@@ -1,8 +1,9 @@
 """Linking similar items that share buckets, without making all pairs of a bucket.
 
 All members of a bucket are first compared with two of them, the lowest and the highest id, which links
-nearly all of a group of copies.  In a bucket of up to three these are all pairs.  In larger ones, members of
-different groups that still share a bucket are then compared with each other.
+most of a group of copies.  In a bucket of up to three these are all pairs.  In larger ones, members outside the
+bucket's largest group are then compared with a few members of that group, twice, as near copies that
+differ from one member are often like another.  Those still in different groups are at last compared with each other.
 No link between groups is lost, and pairs inside a group that hangs together are never made.
 """
 
@@ -14,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import sent_if_small
+from shoplens.operators.dedupe import top_k_per_group
 from shoplens.operators.graph import connected_components
 from shoplens.session import stored
 
+#: How often, and with how many members of a bucket's largest group, the others are compared before all pairs are.
+_TURNS, _HUBS = 2, 8
+
 
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
                   texts: Callable[[DataFrame], DataFrame], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -48,16 +53,38 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     links = confirmed(tried)
     groups = connected_components(links, "a", "b")
 
-    large = places.join(ends.where("n > 3").select("bucket"), "bucket")
-    grouped = stored(large.join(groups, large["id"] == groups["vertex"], "left")
-                     .select("bucket", "id", "profile", F.coalesce("component", "id").alias("group")))
-    torn = stored(grouped.groupBy("bucket").agg(F.min("group").alias("main"), F.max("group").alias("last"))
-                  .where(F.col("main") < F.col("last")).select("bucket", "main"))
-    torn = stored(grouped.join(torn, "bucket"))
-    outside = torn.where(F.col("group") != F.col("main")).select("bucket", F.col("id").alias("x"),
-                                                                F.col("profile").alias("p"), F.col("group").alias("of"))
-    others = torn.select("bucket", F.col("id").alias("y"), F.col("profile").alias("q"), "group")
-    crossing = (outside.join(others, "bucket").where((F.col("of") > F.col("group")) & near(F.col("p"), F.col("q")))
+    large = stored(places.join(ends.where("n > 3").select("bucket"), "bucket"))
+
+    def torn() -> DataFrame:
+        """(bucket, id, profile, group, main) of the buckets whose members are in several groups."""
+        grouped = stored(large.join(groups, large["id"] == groups["vertex"], "left")
+                         .select("bucket", "id", "profile", F.coalesce("component", "id").alias("group")))
+        main = (grouped.groupBy("bucket", "group").count().groupBy("bucket")
+                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1"))
+        return stored(grouped.join(main.select("bucket", F.col("most.group").alias("main")), "bucket"))
+
+    apart = torn()
+    for turn in range(_TURNS):
+        asked = apart.where(F.col("group") != F.col("main")).select("id", "profile", F.col("main").alias("of")).distinct()
+        within = apart.where(F.col("group") == F.col("main")).select(F.col("main").alias("of"), F.col("id").alias("hub"),
+                                                                     F.col("profile").alias("p")).distinct()
+        chosen = top_k_per_group(within.withColumn("order", F.xxhash64("hub", F.lit(turn))), ["of"],
+                                 [F.col("order"), F.col("hub")], _HUBS, salt_by=["hub"])
+        pairs = (asked.join(chosen, "of").where(near(F.col("profile"), F.col("p")))
+                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti"))
+        pairs = stored(pairs)
+        if pairs.isEmpty():
+            break
+        tried, links = stored(tried.unionByName(pairs)), stored(links.unionByName(confirmed(pairs)))
+        groups = connected_components(links, "a", "b")
+        apart = torn()
+
+    outside = apart.where(F.col("group") != F.col("main")).select("bucket", F.col("id").alias("x"),
+                                                                  F.col("profile").alias("p"), F.col("group").alias("of"))
+    others = apart.select("bucket", F.col("id").alias("y"), F.col("profile").alias("q"), "group", "main")
+    once = (F.col("group") == F.col("main")) | (F.col("of") > F.col("group"))
+    crossing = (outside.join(others, "bucket").where(once & near(F.col("p"), F.col("q")))
                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
                 .join(tried, ["a", "b"], "left_anti"))
     crossing = stored(crossing)
