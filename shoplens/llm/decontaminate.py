@@ -3,7 +3,8 @@
 Every window of ``width`` words of an item, and the whole of a shorter item, goes into a hash set
 that is broadcast to the tasks.  A document is read as numbers of benchmark words; stretches made
 of benchmark words alone are hashed window by window, looked up, and verified word by word.  A
-benchmark too large for one broadcast is taken in blocks of bounded size, one pass for each.
+benchmark too large for one broadcast is taken in blocks of bounded size, one pass for each.  The hits
+of a block are stored before the next one is sent, so only one block is held at a time.
 
 NULL and empty texts have no words: as documents they have no hits, as items no windows.
 """
@@ -19,7 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import sent_if_small
 from shoplens.llm.words import utf8, words
+from shoplens.session import stored
 
 #: Text of the benchmark items whose windows are broadcast at once.
 MAX_BLOCK_BYTES = 8_000_000
@@ -96,14 +99,28 @@ def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // max_block_bytes + 1
     block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
-    found = F.lit(None).cast(f"struct<{RESULT.replace(' ', ':').replace(',:', ',')}>")
-    out = docs
+    none = F.lit(None)
+    earlier = None
     for number in range(blocks):
         rows = [(r["id"] or "", bytes(r["text"])) for r in items.where(block == number).collect()]
-        scanned = _scanner(context.broadcast(WindowSet(rows, width, least_words)))
-        before = found if number == 0 else F.col(output)
-        out = out.withColumn(output, scanned(utf8(text), before["spans"], before["items"]))
-    return out
+        shared = context.broadcast(WindowSet(rows, width, least_words))
+        scanned = _scanner(shared)
+        if number == blocks - 1:
+            break
+        # Hits depend on the text alone, so a digest of it stands for all rows that have it.
+        hits = (docs.select(utf8(text).alias("text"))
+                .select(F.sha2("text", 256).alias("_digest"), scanned("text", none.cast("array<int>"), none.cast("array<string>")).alias("hits"))
+                .where("hits.n_hit > 0").select("_digest", "hits.spans", "hits.items"))
+        hits = stored(hits)
+        shared.destroy()
+        earlier = hits if earlier is None else earlier.unionByName(hits)
+    if earlier is None:
+        return docs.withColumn(output, scanned(utf8(text), none.cast("array<int>"), none.cast("array<string>")))
+    merged = stored(earlier.distinct().groupBy("_digest").agg(F.flatten(F.collect_list("spans")).alias("_spans"),
+                                                              F.flatten(F.collect_list("items")).alias("_items")))
+    joined = docs.withColumn("_digest", F.sha2(utf8(text), 256)).join(
+        sent_if_small(merged, F.size("_spans") + F.size("_items") + 4), "_digest", "left")
+    return joined.withColumn(output, scanned(utf8(text), "_spans", "_items")).select(*dict.fromkeys([*docs.columns, output]))
 
 
 def _scanner(shared: Broadcast):

@@ -13,7 +13,9 @@ as DataFrame functions; texts are read once, and only spans and their contexts a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import checkpointed
@@ -32,11 +34,22 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IDENTIFIER = r"(?<![0-9A-Za-z])[A-Za-z]*+[0-9][0-9A-Za-z]*+(?:[._/:@-][0-9A-Za-z]++)*+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Characters looked at before a place; where they hold no two whole words, at least ``_CHUNK`` are.
 _CONTEXT = 48
+#: Characters of a text, and matches, that are taken at once, so that the time stays linear in the text.
+_CHUNK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _spans(text: str, pattern: str) -> Column:
-    """All matches in order; their places follow from the lengths of the matches and of the text between."""
+    """All matches in order; their places follow from the lengths of the matches and of the text between.
+
+    Matches are placed within chunks first, as each step of a fold copies what the fold has gathered.
+    """
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda between, value: F.struct(F.length(between).alias("skip"), value.alias("value")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -48,7 +61,18 @@ def _spans(text: str, pattern: str) -> Column:
         more = F.when(piece["value"].isNull(), so_far["spans"]).otherwise(F.concat(so_far["spans"], F.array(span)))
         return F.struct(end.alias("at"), more.alias("spans"))
 
-    return F.aggregate(pieces, start, add, lambda done: done["spans"])
+    def in_chunks(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(_CHUNK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, _CHUNK), start, add))
+
+    def moved(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(F.lit(0)), lambda begins, chunk: F.concat(
+            begins, F.array(F.element_at(begins, -1) + chunk["at"])))
+        return F.flatten(F.zip_with(chunks, F.slice(begins, 1, F.size(chunks)), lambda chunk, by: F.transform(
+            chunk["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"),
+                                               s["value"].alias("value")))))
+
+    return _with(_with(pieces, in_chunks), moved)
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -77,17 +101,24 @@ def _known_forms(text: str) -> dict[str, Column]:
     }
 
 
-def _before(text: str, start: Column) -> Column:
-    """The last two words before a place, lower-case, with every digit as 0."""
-    size = F.least(F.lit(_CONTEXT), start)
-    left = F.substring(F.col(text), start - size + 1, size)
-    return F.regexp_replace(F.lower(F.regexp_extract(left, r"((?:\S+\s+)?\S+)\s*$", 1)), "[0-9]", "0")
+def _before(chunks: str, start: Column) -> Column:
+    """The last two words before a place, lower-case, with every digit as 0.
+
+    A word of over ``_CHUNK`` characters may be cut at its front.
+    """
+    number, rest = F.floor(start / _CHUNK).cast("int"), start % _CHUNK
+    left = F.concat(F.coalesce(F.get(chunks, number - 1), F.lit("")),
+                    F.substring(F.coalesce(F.get(chunks, number), F.lit("")), F.lit(1), rest))
+    words = lambda text: F.regexp_extract(text, r"((?:\S+\s+)?\S+)\s*$", 1)
+    found = _with(left, lambda left: F.when(F.right(left, F.lit(_CONTEXT)).rlike(r"\s\S+\s+\S+\s*$"),
+                                            words(F.right(left, F.lit(_CONTEXT)))).otherwise(words(left)))
+    return F.regexp_replace(F.lower(found), "[0-9]", "0")
 
 
 def _with_context(spans: str | Column, rank: int, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(
         F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        s["value"].alias("value"), _before("_text", s["start"]).alias("pattern")))
+        s["value"].alias("value"), _before("_chunks", s["start"]).alias("pattern")))
 
 
 def _trusted_patterns(edges: DataFrame) -> DataFrame:
@@ -113,7 +144,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", output: str = "perso
     """
     forms = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     names = {f"_{kind}": spans for kind, spans in _known_forms("_text").items()}
-    forms = forms.withColumns(names | {"_other": _spans("_text", IDENTIFIER)})
+    chunks = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+    forms = forms.withColumns(names | {"_other": _spans("_text", IDENTIFIER), "_chunks": chunks})
     tagged = [_with_context(f"_{kind}", rank, kind) for rank, kind in enumerate(KINDS)]
     other = F.filter("_other", lambda s: (F.length(s["value"]) >= 6)
                      & (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 4))
@@ -121,11 +153,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", output: str = "perso
     found = checkpointed(forms.select(*kept, F.concat(*tagged).alias("_seeds"),
                                       _with_context(other, len(KINDS), "id").alias("_others"))
                          .withColumn("_row", F.monotonically_increasing_id()))
-    apart = lambda s: ~F.exists("_seeds", lambda seed: (seed["start"] < s["end"]) & (s["start"] < seed["end"]))
-    found = found.withColumn("_others", F.when(F.size("_others") > 0, F.filter("_others", apart)).otherwise(F.col("_others")))
-
     places = found.select("_row", F.explode(F.concat("_seeds", "_others")).alias("s")).select("_row", "s.*")
-    places = checkpointed(places.where(F.col("pattern") != ""))
+    seed = F.col("kind") != "id"
+    # The furthest end of the seeds that start before a place ends tells if one of them overlaps it.
+    so_far = Window.partitionBy("_row").orderBy(F.when(seed, F.col("start")).otherwise(F.col("end") - 1))
+    places = (places.withColumn("covered", F.coalesce(F.max(F.when(seed, F.col("end"))).over(so_far), F.lit(0)))
+              .where((F.col("pattern") != "") & (seed | (F.col("covered") <= F.col("start")))).drop("covered"))
+    places = checkpointed(places)
     edges = checkpointed(places.groupBy("pattern", "value").agg(F.max(F.col("kind") != "id").alias("seed")))
     more = (places.where(F.col("kind") == "id").join(_trusted_patterns(edges), "pattern")
             .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_more")))

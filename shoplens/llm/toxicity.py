@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from shoplens.llm.words import utf8, words
 
-STEM_BYTES = 5
+STEM_CHARACTERS = 5
 WINDOW_WORDS = 16
 _CODE = 16
 #: The classifier is fitted on this many different labelled texts of each class at most.
@@ -39,8 +39,13 @@ MAX_STEMS = 2000
 THRESHOLD = 0.7
 
 
+def _stem(word: bytes) -> bytes:
+    """The first characters of ``word``, which may be several bytes each."""
+    return word[:STEM_CHARACTERS] if word.isascii() else word.decode(errors="replace")[:STEM_CHARACTERS].encode()
+
+
 def _codes(text: bytes) -> bytes:
-    return b"".join([xxh3_128_digest(w[:STEM_BYTES]) for w in words(text)])
+    return b"".join([xxh3_128_digest(_stem(w)) for w in words(text)])
 
 
 def _compressor(stems: list[bytes]) -> zstandard.ZstdCompressor:
@@ -110,7 +115,7 @@ def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str)
     for value in (0, 1):
         some = texts.where(F.col("label") == value).orderBy("hash").limit(MAX_TEXTS_PER_CLASS)
         chosen = some if chosen is None else chosen.unionByName(some)
-    picked = docs.join(F.broadcast(chosen.withColumnRenamed("hash", "_hash")), key)
+    picked = docs.select(key, text).join(F.broadcast(chosen.withColumnRenamed("hash", "_hash")), key)
     return picked.where(F.xxhash64(text) == F.col("_hash")).select("label", utf8(text).alias("text")), counts
 
 
@@ -119,7 +124,7 @@ def _telling_stems(sample: DataFrame, least: float = 5.0) -> tuple[list[bytes],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                stems = list({w[:STEM_BYTES] for w in words(text)})
+                stems = list({_stem(w) for w in words(text)})
                 yield pa.RecordBatch.from_pydict({"stem": pa.array([*stems, b""], pa.binary()),
                                                   "label": pa.array([label] * (len(stems) + 1), pa.int32())})
 

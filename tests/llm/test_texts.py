@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import decontaminate, licenses, personal_data, toxicity
 from shoplens.llm.main_text import extract_main_text, main_text
@@ -86,6 +87,7 @@ def test_benchmark_hits_match_a_plain_search(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (10**6, 12):  # in one block and in several
         found = decontaminate.find_benchmark_hits(docs, benchmark, width=4, max_block_bytes=block)
+        assert found.columns == [*docs.columns, "benchmark"]
         assert {k: (v["n_words"], v["n_hit"], v["items"]) for k, v in by_id(found, "benchmark").items()} == expected
 
 
@@ -100,6 +102,23 @@ def test_personal_data(spark):
                      2: [("card", "4111 1111 1111 1111")], 3: [("phone", "+1 (555) 010-9999")], 4: [], 5: [], 6: []}
 
 
+def test_personal_data_in_a_long_text(spark):
+    # Addresses and numbers made up for the test.
+    random.seed(2)
+    pieces = [random.choice(["a{}@b.org", "10.0.{}.7", "+1 555 010 {}", "é plain words", "code 2024-{}", "\U0001f600"]).format(
+        random.randrange(100, 256)) for _ in range(3000)]
+    text = ", ".join(pieces)
+    expected = {kind: [m.span() for m in re.finditer(pattern, text)] for kind, pattern in
+                (("email", r"a\d+@b\.org"), ("ip", r"10\.0\.\d+\.7"), ("phone", r"\+1 555 010 \d+"))}
+    docs = spark.createDataFrame([(1, text, "x")], DOCS)
+    found = by_id(personal_data.find_personal_data(docs), "personal")[1]
+    for kind, spans in expected.items():
+        assert [(s["start"], s["end"]) for s in found if s["kind"] == kind] == spans
+    learnt = [(s["start"], s["end"]) for s in found if s["kind"] == "id"]
+    seeds = {at for spans in expected.values() for start, end in spans for at in range(start, end)}
+    assert not any(at in seeds for start, end in learnt for at in range(start, end))
+
+
 def test_contexts_of_known_data_reveal_other_identifiers(spark):
     # Numbers made up for the test.
     texts = [f"please reach me: +1 555 010 {n}000 today" for n in range(1, 8)] + ["please reach me: 0170-555123 today", "in 2024-555123 units"]
@@ -109,13 +128,18 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert found[8] == []
 
 
+def test_stems_hold_whole_characters():
+    assert toxicity._stem("абвгдежз".encode()) == "абвгд".encode() and toxicity._stem(b"abcdefg") == b"abcde"
+
+
 def test_toxicity_on_held_out_texts(spark):
     random.seed(1)
     plain = [f"plain{n}" for n in range(300)]
     rows = [(n, " ".join(random.choices(plain, k=60) + (["vilest"] * 3 if n % 4 == 0 else [])), n % 4 == 0) for n in range(240)]
     docs = spark.createDataFrame([(n, t, None) for n, t, _ in rows] + [(240, None, None), (241, "", None)], DOCS)
     labels = spark.createDataFrame([(n, int(bad)) for n, _, bad in rows if n < 160] + [(1000, 1), (3, None)], "doc_id long, toxic int")
-    scores = by_id(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), "toxicity")
+    clashing = docs.withColumn("label", F.lit("x"))
+    scores = by_id(toxicity.score_toxicity(docs, toxicity.fit_toxicity(clashing, labels)), "toxicity")
     assert all((scores[n]["score"] >= toxicity.THRESHOLD) == bad for n, _, bad in rows if n >= 160)
     assert scores[240]["score"] == scores[241]["score"] < 0.5
     nothing = toxicity.fit_toxicity(docs, labels.limit(0))
