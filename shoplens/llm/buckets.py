@@ -5,6 +5,8 @@ most of a group of copies.  In a bucket of up to three these are all pairs.  In
 bucket's largest group are then compared with a few members of that group, twice, as near copies that
 differ from one member are often like another.  Those still in different groups are at last compared with each other.
 No link between groups is lost, and pairs inside a group that hangs together are never made.
+
+Near copies share many buckets.  Of the buckets with the same members, only one is worked on.
 """
 
 from __future__ import annotations
@@ -35,13 +37,20 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     short = F.hash("bucket")
     shared = stored(members.groupBy(short.alias("short")).count().where("count > 1").select("short"))
     places = stored(members.join(sent_if_small(shared), short == F.col("short")).select("id", "profile", "bucket"))
-    ends = stored(places.groupBy("bucket")
-                  .agg(F.count("*").alias("n"), F.min("id").alias("low"), F.min_by("profile", "id").alias("p"),
-                       F.max("id").alias("high"), F.max_by("profile", "id").alias("q")).where("low < high"))
-    to_low = F.when((F.col("id") != F.col("low")) & near(F.col("profile"), F.col("p")), F.col("low"))
-    to_high = F.when(~F.col("id").isin(F.col("low"), F.col("high")) & near(F.col("profile"), F.col("q")), F.col("high"))
-    hubs = places.join(ends, "bucket").select("id", F.explode(F.array(to_low, to_high)).alias("hub")).where("hub IS NOT NULL")
-    tried = stored(hubs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    ends = (places.groupBy("bucket")
+            .agg(F.count("*").alias("n"), F.min("id").alias("low"), F.min_by("profile", "id").alias("p"),
+                 F.max("id").alias("high"), F.max_by("profile", "id").alias("q"),
+                 F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")).where("low < high"))
+    ends = stored(ends.groupBy("n", "low", "high", "x", "y")
+                  .agg(F.min("bucket").alias("bucket"), F.first("p").alias("p"), F.first("q").alias("q")).drop("x", "y"))
+    wider = ends.where("n > 2")
+    between = (places.join(sent_if_small(wider, F.lit(8)), "bucket").where(~F.col("id").isin(F.col("low"), F.col("high")))
+               .select("id", F.explode(F.array(F.when(near(F.col("profile"), F.col("p")), F.col("low")),
+                                               F.when(near(F.col("profile"), F.col("q")), F.col("high")))).alias("hub"))
+               .where("hub IS NOT NULL"))
+    tried = stored(between.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+                   .unionByName(ends.where(near(F.col("p"), F.col("q"))).select(F.col("low").alias("a"), F.col("high").alias("b")))
+                   .distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -53,7 +62,7 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     links = confirmed(tried)
     groups = connected_components(links, "a", "b")
 
-    large = stored(places.join(ends.where("n > 3").select("bucket"), "bucket"))
+    large = stored(places.join(sent_if_small(ends.where("n > 3").select("bucket")), "bucket"))
 
     def torn() -> DataFrame:
         """(bucket, id, profile, group, main) of the buckets whose members are in several groups."""
