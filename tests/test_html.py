@@ -6,11 +6,12 @@ The pages below are made up for the test; they follow the shop's markup.
 import datetime as dt
 import textwrap
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplens.functions import html as H
 from shoplens.operators.pages import typed_product_fields
-from shoplens.operators.extract import extract_links, extract_products
+from shoplens.operators.extract import PAGES_AT_ONCE, extract_links, extract_products, parse_review_pages
 from shoplens.plans import fields
 
 PRODUCT = textwrap.dedent("""\
@@ -152,3 +153,12 @@ def test_parser_survives_foreign_markup(data_dir):
     doc = H.parse("<div><p>a<p>b<ul><li>x<li>y</ul><script>var s='</p><li>';</script><!-- <p>c --></div>")
     assert [li.text() for li in doc.find_all("li")] == ["x", "y"]
     assert [p.text() for p in doc.find_all("p")] == ["a", "b"]
+
+
+def test_a_worker_holds_few_pages_at_once(spark, monkeypatch):
+    pages = spark.createDataFrame([], "path string, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: run)
+    batch = pa.RecordBatch.from_pydict({"path": [str(n) for n in range(500)], "html": ["<p>made up</p>"] * 500})
+    parts = list(parse_review_pages(pages)(iter([batch])))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
+    assert [path for part in parts for path in part.column(0).to_pylist()] == [str(n) for n in range(500)]
