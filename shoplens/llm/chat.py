@@ -3,9 +3,8 @@
 A turn is written ``<|role|>text<|end|>``.  Every assistant turn becomes an example of its own: all turns
 before it are the context, and only its text is trained on.
 
-The examples of a conversation share their beginnings.  Each row therefore holds what the conversation
-adds since the reply before, which is linear in its length, and ``context`` spells out the whole
-beginning.  A query that doesn't read ``context`` doesn't pay for it.
+The examples of a conversation share their beginnings.  ``prompt`` holds what the conversation adds since the
+reply before, which is linear in its length, and ``context`` spells out the whole beginning.
 
 A text that holds ``<|`` itself gets a backslash between the two characters; one with backslashes there
 already gets one more.  All other text stays as it is, and :func:`unescaped` restores every text exactly.
@@ -85,12 +84,14 @@ def read_turns(text: Column) -> Column:
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Per conversation: turns, trainable text and formatted length, read back from its :func:`chat_examples`.
 
-    A digest covers a whole conversation, so the text of one has to fit into a row.
+    The last example holds the whole conversation: its context and its reply.  A digest covers all of
+    that, so the text of one conversation has to fit into a row.
     """
-    joined = examples.groupBy("id").agg(F.array_sort(F.collect_list(
-        F.struct("example", _whole().alias("text"), "reply"))).alias("examples"))
-    text = F.array_join("examples.text", "")
-    read = joined.select("id", text.alias("text"), read_turns(text).alias("turns"),
+    whole = F.concat("context", F.coalesce(F.concat("reply", F.lit(END)), F.lit("")))
+    joined = examples.groupBy("id").agg(
+        F.max_by(whole, "example").alias("text"),
+        F.array_sort(F.collect_list(F.struct("example", "reply"))).alias("examples"))
+    read = joined.select("id", "text", read_turns(F.col("text")).alias("turns"),
                          F.array_join(F.transform("examples.reply", unescaped), "").alias("loss"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select("id", F.size("turns").cast("long").alias("n_turns"),

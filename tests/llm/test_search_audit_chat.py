@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import chat, filter_audit, search
 
@@ -145,3 +146,12 @@ def test_repeated_turns_and_no_turns(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a", 5, 5)] * 2 + [(1, None, "system", "s", 5, 5)], shape)
     assert [r["prompt"] for r in chat.chat_examples(turns).collect()] == ["<|system|>s<|end|><|user|>a<|end|><|user|>a<|end|>"]
     assert chat.conversation_digests(chat.chat_examples(turns.limit(0))).count() == 0
+
+
+def test_digests_are_read_from_the_contexts(spark):
+    turns = spark.createDataFrame([(1, n, role, "hi") for n, role in enumerate(["user", "assistant"] * 2)],
+                                  "conv_id long, turn int, role string, text string")
+    examples = chat.chat_examples(turns)
+    broken = examples.withColumn("context", F.concat(F.lit("<|system|>new<|end|>"), "context"))
+    found = [chat.conversation_digests(table).first() for table in (examples, broken)]
+    assert [r["n_turns"] for r in found] == [4, 5] and found[0]["turns_sha256"] != found[1]["turns_sha256"]
