@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import curriculum, line_dedup, minhash, suffixes, vectors
+from shoplens.llm import curriculum, line_dedup, minhash, queries, suffixes, vectors
 
 DOCS = "doc_id long, text string, source string"
 
@@ -181,6 +181,19 @@ def test_mix_reaches_its_targets(spark):
     assert sum(heavy) / len(heavy) < sum(light) / len(light)
 
 
+def test_places_in_the_mix_follow_the_positions(spark, tmp_path):
+    random.seed(9)
+    rows = [(n // 2, " ".join(["w"] * random.randrange(0, 50)), random.choice(["a", "b", None])) for n in range(200)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["size"]) for r in found) == sorted((n, len(text.split())) for n, text, _ in rows)
+    copies = sorted((place, position) for r in found for place, position in zip(r["places"], r["positions"], strict=True))
+    assert [place for place, _ in copies] == list(range(len(copies)))
+    assert [position for _, position in copies] == sorted(position for _, position in copies)
+    for source_size, target in {(r["source_size"], r["target"]) for r in found}:
+        assert abs(sum(r["taken"] for r in found if r["source_size"] == source_size) - target) < 1
+
+
 def test_mix_of_documents_with_clashing_columns(spark):
     docs = spark.createDataFrame([(n, "one two three", "a") for n in range(4)], DOCS)
     names = ["weight", "target", "source_size", "taken", "positions", "position", "copy", "words"]
