@@ -133,6 +133,13 @@ def test_repeated_lines(spark):
     assert found[4] == (None, 0) and found[5] == ("", 0) and found[None] == (long, 0)
 
 
+def test_runs_are_counted_in_all_lines(spark, monkeypatch):
+    counted, count = [], line_dedup._commonness
+    monkeypatch.setattr(line_dedup, "_commonness", lambda lines: counted.append(lines.count()) or count(lines))
+    docs = spark.createDataFrame([(n, f"this is made up line {n}\nand another one after {n}", None) for n in range(50)], DOCS)
+    assert line_dedup.repeated_lines(docs).count() == 0 and counted == [100]
+
+
 def word_edits(left, right):
     row = list(range(len(right) + 1))
     for n, word in enumerate(left, 1):
