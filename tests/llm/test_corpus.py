@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import curriculum, line_dedup, minhash, queries, suffixes, vectors
+from shoplens.session import path_exists, released, stored
 
 DOCS = "doc_id long, text string, source string"
 
@@ -140,6 +141,13 @@ def test_runs_are_counted_in_all_lines(spark, monkeypatch):
     assert line_dedup.repeated_lines(docs).count() == 0 and counted == [100]
 
 
+def test_finished_steps_leave_no_files(spark):
+    table, other = stored(spark.range(5)), stored(spark.range(3))
+    folder = table.inputFiles()[0].rsplit("/", 1)[0]
+    released(table, spark.read.parquet(other.inputFiles()[0]))
+    assert not path_exists(spark, folder) and other.count() == 3
+
+
 def word_edits(left, right):
     row = list(range(len(right) + 1))
     for n, word in enumerate(left, 1):
