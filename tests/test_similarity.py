@@ -38,6 +38,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
 
 
+def test_near_duplicates_lose_no_pair_at_the_threshold(spark):
+    # Made-up words.  Each text has one partner: a fifth of the larger set is missing, or a ninth is replaced.
+    rows, want = [], set()
+    for n in range(1500):
+        size = (9, 10, 18, 25, 45, 90, 225)[n % 7]
+        words = [f"t{n}w{i}" for i in range(size)]
+        other = words[:size - size // 9] + [f"t{n}x{i}" for i in range(size // 9)] if size % 9 == 0 else words[size // 5:]
+        rows += [(2 * n, 1, " ".join(words)), (2 * n + 1, 2, " ".join(other))]
+        want.add((2 * n, 2 * n + 1, 0.8))
+    df = spark.createDataFrame(rows, "review_id long, goods_id long, content string")
+    got = near_duplicate_reviews(df).select("review_id_a", "review_id_b", "jaccard").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (10, 11), (4, 4), (12, 11), (20, 21), (21, 22), (22, 20)]
     got = {r["vertex"]: r["component"]
