@@ -11,7 +11,7 @@ from shoplens.functions import html as H
 from shoplens.operators.extract import extract_products
 from shoplens.plans import fields, ingest, page_files, reports, warehouse_care
 from shoplens.session import fresh_dir
-from shoplens.sources.pages import write_page_files
+from shoplens.sources.pages import read_review_pages, write_page_files
 from shoplens.sources.tables import Tables
 
 from conftest import rows
@@ -51,6 +51,21 @@ def test_loading_one_date_opens_only_its_files(spark, files):
     assert opened and all(f"/{day}/" in name for name in opened)
 
 
+def test_reading_an_archive_keeps_the_file_names_off_the_driver(spark, tmp_path):
+    # Page files made up for the test; the last three are not pages of the archive.
+    names = ["2024-07-01/1/photo/1.html", "2024-07-01/2/text/1.html", "2024-07-02/a b%20+é.html", "loose.html",
+             "2024-07-02/_part/1.html", "2024-07-02/.1.html", "2024-07-02/1.txt"]
+    for name in names:
+        file = tmp_path / "product_review" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(f"<p>\r\né {name}</p>".encode())
+    pages = read_review_pages(spark, str(tmp_path))
+    assert pages.inputFiles() == []
+    assert {r["path"]: r["html"] for r in pages.collect()} == {f"product_review/{n}": f"<p>\r\né {n}</p>" for n in names[:4]}
+    by_date = [read_review_pages(spark, str(tmp_path), day) for day in ("2024-07-01", "2024-07-02")]
+    assert rows(pages.where("path NOT LIKE '%loose.html'")) == rows(by_date[0].unionByName(by_date[1]))
+
+
 def test_files_are_never_written_outside_their_folder(spark, tmp_path):
     paths = ["a/b.html", "../out.html", "/etc/x.html", "a/../../x.html", "a//b.html", "notes.txt", None, "a/한 (1)%+.html"]
     pages = spark.createDataFrame([(path, None if n == 0 else "é") for n, path in enumerate(paths)], "path string, html string")
