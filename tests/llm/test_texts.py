@@ -144,3 +144,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[240]["score"] == scores[241]["score"] < 0.5
     nothing = toxicity.fit_toxicity(docs, labels.limit(0))
     assert {v["score"] for v in by_id(toxicity.score_toxicity(docs, nothing), "toxicity").values()} == {0.0}
+
+
+def test_common_words_are_not_telling_however_many_texts_there_are(spark):
+    # Made up for the test: toxic texts say "surely" somewhat more often, and only they say "numbskull".
+    texts = [(n, n % 2, f"text{n} " + ("surely " if n // 2 % 10 < 5 + 2 * (n % 2) else "") + ("numbskull" if n % 2 else ""))
+             for n in range(4000)]
+    docs = spark.createDataFrame([(n, text) for n, _, text in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, bad) for n, bad, _ in texts], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert model.toxic == [b"numbs"] and model.ordinary == []
