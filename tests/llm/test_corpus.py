@@ -110,6 +110,28 @@ def test_passage_in_many_documents_is_dealt_out(spark):
     assert all(set(range(60, 210)) <= gone for gone in dealt.values())
 
 
+def test_texts_are_filed_once_and_a_common_passage_brings_few_rows_to_a_task(spark, monkeypatch):
+    random.seed(7)
+    draw = lambda size: "".join(random.choices("abcdefgh ", k=size))
+    passage = draw(400)
+    rows = [(n, draw(60) + passage + draw(60)) for n in range(600)]
+    rows += [(600, None), (None, passage), rows[5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    filed = suffixes.filed_segments(docs.where("doc_id < 600").selectExpr("doc_id AS id", "CAST(text AS BINARY) AS text"), 100)
+    assert filed.groupBy("hash").count().agg(F.max("count")).first()[0] >= 600
+    assert filed.groupBy("hash", "known").count().agg(F.max("count")).first()[0] < 20
+
+    steps = []
+    monkeypatch.setattr(suffixes, "stored", lambda table: steps.append((table, stored(table))) or steps[-1][1])
+    gone = suffixes.repeated_ranges(docs, "doc_id", "text", 100).select("id").distinct().collect()
+    assert {row["id"] for row in gone} == set(range(1, 600))
+    plan, shared = steps[0]
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    # All segments whose hash occurs again, and no others.
+    again = filed.where("id IS NOT NULL").groupBy("hash").count().where("count > 1")
+    assert shared.count() == again.agg(F.sum("count")).first()[0]
+
+
 def test_parts_in_another_order_around_a_phrase_are_no_repeat(spark):
     random.seed(8)
     draw = lambda size: "".join(random.choices("abcdefgh ", k=size))
