@@ -54,6 +54,17 @@ def test_near_duplicates(spark, texts):
     assert found == {n: (len(sets[n]), expected[n]) for n in range(len(texts))}
 
 
+def test_a_text_with_many_partners_is_hashed_once(monkeypatch):
+    hashed, hashes = [], minhash.shingle_hashes
+    monkeypatch.setattr(minhash, "shingle_hashes", lambda text, width: hashed.append(text) or hashes(text, width))
+    hub, others = b"a b c d e f", [b"a b c d e f g", b"a b c d e f", b"", b"x y", b"a b c d e f"]
+    similar = [True, True, False, False, True]
+    for left, right in ((others, [hub] * 5), ([hub] * 5, others)):
+        hashed.clear()
+        assert minhash.similar_texts(left, right, 4, 75) == similar
+        assert len(hashed) == 6
+
+
 def test_similar_vectors(spark):
     random_ = np.random.default_rng(2)
     base = random_.standard_normal((20, 16))
